@@ -21,7 +21,21 @@ SENTENCE_PATTERN = r"(?s)[^ \t\r\n].*?(?:[.!?]+[\"')\]]*(?:[ \t\r\n]+|\z)|\z)"
 TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*|[!?]+|\.{3,}|[^ \t\r\n]"
 
 # Clitics split off the end of a word token, as treebank tokenizers do.
-CONTRACTION_PATTERN = r"(?i)^(.+?)(n't|'s|'m|'d|'re|'ve|'ll)$"
+CLITICS = ["n't", "'s", "'m", "'d", "'re", "'ve", "'ll"]
+
+_W = r"[\p{L}\p{N}]"
+_CLITIC = "(?i:" + "|".join(CLITICS) + ")"
+_WORD_END = rf"(?!{_W}|['-]{_W})"
+
+# The token pattern with clitics and "cannot" split inside the regex, so that
+# one regexp_extract_all gives the final tokens: "isn't" -> "is", "n't";
+# "cannot" -> "can", "not"; "can't-stand" stays whole.
+SCORER_TOKEN_PATTERN = "|".join([
+    rf"(?<!{_W}|{_W}['-])(?i:can)(?=(?i:not){_WORD_END})",
+    rf"{_W}+(?:['-]{_W}+)*?(?={_CLITIC}{_WORD_END})",
+    rf"(?<={_W}){_CLITIC}{_WORD_END}",
+    TOKEN_PATTERN,
+])
 
 # A letter that is not upper case (lower, title, modifier and other letters).
 NON_UPPER_LETTER = r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}]"
@@ -77,21 +91,6 @@ def is_upper_word(c: Column) -> Column:
     return ~c.rlike(NON_UPPER_LETTER)
 
 
-def split_contractions(tokens: Column) -> Column:
-    """Split a final clitic (n't, 's, 'm, 'd, 're, 've, 'll) off each token,
-    and ``cannot`` into ``can`` + ``not``, keeping case."""
-    def one(t: Column) -> Column:
-        return (
-            F.when(F.lower(t) == "cannot", F.array(F.substring(t, 1, 3), F.substring(t, 4, 3)))
-            .when(t.rlike(CONTRACTION_PATTERN),
-                  F.array(F.regexp_extract(t, CONTRACTION_PATTERN, 1),
-                          F.regexp_extract(t, CONTRACTION_PATTERN, 2)))
-            .otherwise(F.array(t))
-        )
-
-    return F.flatten(F.transform(tokens, one))
-
-
 def word_tokens(piece: Column) -> Column:
     """Tokens of one space-free piece of text, clitics split."""
-    return split_contractions(F.regexp_extract_all(piece, F.lit(TOKEN_PATTERN), 0))
+    return F.regexp_extract_all(piece, F.lit(SCORER_TOKEN_PATTERN), 0)

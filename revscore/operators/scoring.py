@@ -97,23 +97,25 @@ def segments(reviews: DataFrame, fields: tuple[str, ...] = ("text", "title")) ->
     give no rows. Columns: ``id, field, sent_pos, n_sentences, tok_str,
     emph_str``.
     """
-    parts = []
-    if "text" in fields:
-        sents = F.regexp_extract_all(F.coalesce(F.col("review_text"), F.lit("")),
-                                     F.lit(SENTENCE_PATTERN), 0)
-        n = F.size(sents)
-        parts.append(F.transform(sents, lambda s, i: F.struct(
-            F.lit("text").alias("field"), i.alias("sent_pos"), n.alias("n_sentences"),
-            strip_ws(s).alias("tok_str"), strip_ws(s).alias("emph_str"))))
-    if "title" in fields:
-        first = strip_ws(F.regexp_extract(F.col("title"), SENTENCE_PATTERN, 0))
-        title = F.struct(F.lit("title").alias("field"), F.lit(0).alias("sent_pos"),
-                         F.lit(1).alias("n_sentences"), first.alias("tok_str"),
-                         F.col("title").alias("emph_str"))
-        parts.append(F.filter(F.array(title), lambda x: F.coalesce(has_content(x["emph_str"]),
-                                                                   F.lit(False))))
-    arr = parts[0] if len(parts) == 1 else F.concat(*parts)
-    return reviews.select("id", F.inline(arr))
+    # Sentences are computed once per review in their own projection; the
+    # array functions below only read the resulting columns.
+    text = F.coalesce(F.col("review_text"), F.lit("")) if "text" in fields else F.lit("")
+    pre = reviews.select(
+        "id",
+        F.transform(F.regexp_extract_all(text, F.lit(SENTENCE_PATTERN), 0), strip_ws).alias("_sents"),
+        F.when(F.coalesce(has_content(F.col("title")), F.lit(False)), F.col("title"))
+        .alias("_title") if "title" in fields else F.lit(None).cast("string").alias("_title"),
+    ).select("id", "_sents", F.size("_sents").alias("_n"), "_title",
+             strip_ws(F.regexp_extract(F.col("_title"), SENTENCE_PATTERN, 0)).alias("_first"))
+    text_rows = F.transform(F.col("_sents"), lambda s, i: F.struct(
+        F.lit("text").alias("field"), i.alias("sent_pos"), F.col("_n").alias("n_sentences"),
+        s.alias("tok_str"), s.alias("emph_str")))
+    title_rows = F.filter(
+        F.array(F.struct(F.lit("title").alias("field"), F.lit(0).alias("sent_pos"),
+                         F.lit(1).alias("n_sentences"), F.col("_first").alias("tok_str"),
+                         F.col("_title").alias("emph_str"))),
+        lambda x: x["emph_str"].isNotNull())
+    return pre.select("id", F.inline(F.concat(text_rows, title_rows)))
 
 
 def _with_raw_emphasis(seg: DataFrame) -> DataFrame:
