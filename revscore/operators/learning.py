@@ -24,7 +24,7 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
                           & scorable(F.col("review_text"), F.col("title")))
 
 
-def star_model(num_features: int = 1 << 18, reg_param: float = 0.05) -> Pipeline:
+def star_model(num_features: int = 1 << 12, reg_param: float = 0.05, max_iter: int = 20) -> Pipeline:
     """Word-count regression of stars on text and title."""
     stages = []
     for field in ("review_text", "title"):
@@ -37,7 +37,7 @@ def star_model(num_features: int = 1 << 18, reg_param: float = 0.05) -> Pipeline
     stages.append(VectorAssembler(inputCols=["review_text_vec", "title_vec"], outputCol="features"))
     stages.append(LinearRegression(featuresCol="features", labelCol="overall",
                                    predictionCol="raw_prediction", regParam=reg_param,
-                                   elasticNetParam=0.0, maxIter=100, solver="l-bfgs"))
+                                   elasticNetParam=0.0, maxIter=max_iter, solver="l-bfgs"))
     stages.append(SQLTransformer(statement=(
         "SELECT *, least(5.0, greatest(1.0, raw_prediction)) AS predicted FROM __THIS__")))
     return Pipeline(stages=stages)
