@@ -172,3 +172,19 @@ def top_products_by_sentiment(scores: DataFrame, min_reviews: int = 10, k: int =
                       "id", "title", "n", "polarity_avg").unionByName(
         bottom.select(F.lit("bottom").alias("side"), F.row_number().over(wb).alias("rank"),
                       "id", "title", "n", "polarity_avg"))
+
+
+# Reference SQL (DuckDB).
+JOIN_REVIEWS_PRODUCTS_SQL = """
+SELECT r.id, r.reviewer_name, r.review_text, r.title, r.review_time, r.asin, r.overall,
+       p.title AS product_title, p.description AS product_description
+FROM reviews r JOIN products p ON r.asin = p.id
+"""
+
+UNREVIEWED_PRODUCTS_SQL = """
+SELECT p.id, p.title, CAST(count(r.id) AS BIGINT) AS n_reviews
+FROM products p LEFT JOIN reviews r ON r.asin = p.id
+GROUP BY p.id, p.title
+HAVING coalesce(max(CASE WHEN regexp_matches(r.review_text, '[^ \\t\\r\\n]')
+                          AND regexp_matches(r.title, '[^ \\t\\r\\n]') THEN 1 ELSE 0 END), 0) = 0
+"""

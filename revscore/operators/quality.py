@@ -36,3 +36,18 @@ def duplicate_documents(docs: DataFrame, key: str = "_id") -> DataFrame:
                                 F.max(row).alias("_hi"))
     return agg.filter(F.col("copies") >= 2).select(
         F.col(key).alias("doc_id"), "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+
+
+# Reference SQL (DuckDB).
+ORPHAN_REVIEWS_SQL = """
+SELECT _id AS doc_id, asin, CASE WHEN asin IS NULL THEN 'asin_null' ELSE 'asin_unknown' END AS reason
+FROM (SELECT DISTINCT ON (_id) * FROM review_docs ORDER BY _id) d
+WHERE asin IS NULL OR asin NOT IN (SELECT asin FROM product_docs WHERE asin IS NOT NULL)
+"""
+
+DUPLICATE_DOCUMENTS_SQL = """
+SELECT _id AS doc_id, count(*) AS copies,
+  count(DISTINCT CAST(row(reviewerID, asin, reviewerName, helpful, reviewText, overall, summary,
+                          unixReviewTime, reviewTime, style) AS VARCHAR)) = 1 AS identical
+FROM review_docs GROUP BY _id HAVING count(*) >= 2
+"""

@@ -155,3 +155,31 @@ def late_reviews(reviews: DataFrame, lateness_seconds: int = 604_800,
     return out.withColumn(
         "behind_seconds",
         (F.col("watermark") + F.lit(lateness_seconds) - F.col("review_time")).cast("bigint"))
+
+
+# Reference SQL (DuckDB).
+SCORABLE_REVIEWS_SQL = """
+SELECT id, reason IS NULL AS scorable, reason FROM (
+  SELECT id, CASE WHEN review_text IS NULL THEN 'text_null'
+    WHEN NOT regexp_matches(review_text, '[^ \\t\\r\\n]') THEN 'text_blank'
+    WHEN title IS NULL THEN 'title_null'
+    WHEN NOT regexp_matches(title, '[^ \\t\\r\\n]') THEN 'title_blank' END AS reason
+  FROM reviews)
+"""
+
+PAGE_REVIEWS_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY asin ASC NULLS LAST, id ASC) AS rank, id, reviewer_name,
+         review_text, title, review_time, asin, overall FROM reviews)
+WHERE rank > 0 AND rank <= 2000
+"""
+
+LATE_REVIEWS_SQL = """
+WITH r AS (
+  SELECT id, asin, review_time,
+         max(review_time) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM reviews WHERE review_time IS NOT NULL)
+SELECT id, asin, review_time, CAST(prev - 604800 AS BIGINT) AS watermark,
+       CAST(prev - review_time AS BIGINT) AS behind_seconds
+FROM r WHERE review_time < prev - 604800
+"""

@@ -101,3 +101,11 @@ def sample_fraction_for(n_candidates: int, target: int) -> float:
 
 def sampled(reviews: DataFrame, fraction: float, seed: int) -> DataFrame:
     return reviews if fraction >= 1.0 else sample_reviews(reviews, fraction, seed)
+
+
+# Reference SQL (DuckDB): exact counts, which the approximation must match here.
+APPROX_TOP_PRODUCTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY c DESC, asin) AS INTEGER) AS rank, asin, c AS approx_count
+FROM (SELECT asin, count(*) AS c FROM reviews WHERE asin IS NOT NULL GROUP BY asin)
+ORDER BY c DESC, asin LIMIT 20
+"""

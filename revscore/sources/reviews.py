@@ -153,3 +153,20 @@ def read_documents(spark: SparkSession, source: str, fmt: str = "json",
     if schema is not None:
         r = r.schema(schema)
     return r.load(source) if source else r.load()
+
+
+# Reference SQL (DuckDB).
+READ_REVIEW_TABLE_SQL = """
+SELECT id, reviewer_name, review_text, title, review_time, NULL::VARCHAR AS review_date_text,
+       asin, overall FROM reviews
+"""
+
+READ_PRODUCTS_SQL = """
+SELECT _id, asin AS id, title, description, price, brand, categories, salesRank FROM product_docs
+"""
+
+READ_REVIEW_DOCUMENTS_SQL = """
+SELECT _id AS doc_id, reviewerName AS reviewer_name, reviewText AS review_text, summary AS title,
+       reviewTime AS review_date_text, asin, overall, reviewerID, helpful, unixReviewTime, style
+FROM (SELECT DISTINCT ON (_id) * FROM review_docs ORDER BY _id)
+"""

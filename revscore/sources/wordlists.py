@@ -211,3 +211,63 @@ class WordLists:
             "mod_scalar",
             F.coalesce("is_negation", F.lit(False)).alias("is_negation"),
         )
+
+
+# Reference SQL (DuckDB) for the loaders, over the line tables as views.
+_BODY = "regexp_replace(line, '\\r$', '')"
+
+LOAD_LEXICON_SQL = f"""
+WITH l AS (SELECT line_no, {_BODY} AS body FROM lexicon_lines),
+p AS (SELECT line_no, split_part(body, E'\\t', 1) AS token,
+             trim(split_part(body, E'\\t', 2), ' ') AS v
+      FROM l WHERE strpos(body, E'\\t') > 0)
+SELECT token, CAST(arg_max(v, line_no) AS DOUBLE) AS valence FROM p
+WHERE token <> '' AND regexp_matches(v, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+GROUP BY token
+"""
+
+LOAD_EMOTICONS_SQL = LOAD_LEXICON_SQL.replace("FROM lexicon_lines", "FROM emoticon_lines")
+
+LOAD_MODIFIERS_SQL = f"""
+WITH l AS (SELECT line_no, {_BODY} AS body FROM modifier_lines),
+p AS (SELECT line_no, split_part(body, E'\\t', 1) AS token,
+             CASE WHEN split_part(body, E'\\t', 2) = '+' THEN 0.293 ELSE -0.293 END AS s
+      FROM l WHERE strpos(body, E'\\t') > 0)
+SELECT token, CAST(arg_max(s, line_no) AS DOUBLE) AS scalar FROM p WHERE token <> '' GROUP BY token
+"""
+
+LOAD_SLANG_SQL = f"""
+WITH l AS (SELECT line_no, {_BODY} AS body FROM slang_lines),
+p AS (SELECT line_no, split_part(body, ';', 1) AS token, split_part(body, ';', 2) AS e
+      FROM l WHERE strpos(body, ';') > 0)
+SELECT token, arg_max(e, line_no) AS expansion FROM p WHERE token <> '' GROUP BY token
+"""
+
+LOAD_NEGATIONS_SQL = f"""
+SELECT DISTINCT {_BODY} AS token FROM negation_lines WHERE {_BODY} <> ''
+"""
+
+
+def _rejects_sql(table: str, name: str, sep: str, value_ok: str) -> str:
+    return f"""
+SELECT '{name}' AS list, line_no, line, 'rejected' AS reason FROM (
+  SELECT line_no, line, {_BODY} AS body FROM {table})
+WHERE NOT (strpos(body, {sep}) > 0 AND split_part(body, {sep}, 1) <> '' AND {value_ok})
+UNION ALL
+SELECT '{name}', line_no, line, 'overridden' FROM (
+  SELECT line_no, line, max(line_no) OVER (PARTITION BY split_part(body, {sep}, 1)) AS last
+  FROM (SELECT line_no, line, {_BODY} AS body FROM {table})
+  WHERE strpos(body, {sep}) > 0 AND split_part(body, {sep}, 1) <> '' AND {value_ok})
+WHERE line_no < last"""
+
+
+_VALENCE_OK = ("regexp_matches(trim(split_part(body, E'\\t', 2), ' '), "
+               "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')")
+
+WORD_LIST_REJECTS_SQL = " UNION ALL ".join([
+    _rejects_sql("lexicon_lines", "lexicon", "E'\\t'", _VALENCE_OK),
+    _rejects_sql("emoticon_lines", "emoticons", "E'\\t'", _VALENCE_OK),
+    _rejects_sql("modifier_lines", "modifiers", "E'\\t'", "true"),
+    _rejects_sql("slang_lines", "slang", "';'", "true"),
+    f"\nSELECT 'negations', line_no, line, 'rejected' FROM negation_lines WHERE {_BODY} = ''",
+])
