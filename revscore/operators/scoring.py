@@ -46,7 +46,7 @@ from revscore.functions.text import (
     strip_ws,
     word_tokens,
 )
-from revscore.sources.wordlists import MAX_BROADCAST_ROWS, WordLists, _sized
+from revscore.sources.wordlists import MAX_BROADCAST_ROWS, WordLists
 
 # Scoring constants of the rule set.
 CAPS_SCALAR = 0.733
@@ -209,7 +209,7 @@ def score_tokens(tokens: DataFrame, words: WordLists,
     Adds ``tok_pos`` (position among the kept tokens), ``token_lower`` and
     ``valence``.
     """
-    vocab = _sized(words.vocabulary(), max_broadcast_rows)
+    vocab = words.lookup_table(max_broadcast_rows)
     exact_mods = words.modifiers.select(F.col("token"), F.lit(True).alias("is_mod_exact"))
     t = tokens.withColumn("token_lower", F.lower("token"))
     t = t.join(vocab, t["token_lower"] == vocab["key"], "left").drop("key")

@@ -194,6 +194,14 @@ class WordLists:
         return cls.from_lines(*(read_lines(spark, p) for p in
                                 (lexicon, emoticons, modifiers, slang, negations)))
 
+    def lookup_table(self, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+        """:meth:`vocabulary`, cached and size-checked once per word-list set."""
+        cached = self.__dict__.get("_lookup")
+        if cached is None:
+            cached = _sized(self.vocabulary(), max_broadcast_rows)
+            self.__dict__["_lookup"] = cached
+        return cached
+
     def vocabulary(self) -> DataFrame:
         """One row per key for lookups of lower-cased tokens.
 
