@@ -106,9 +106,15 @@ def merge_running_average(state: DataFrame, batch: DataFrame, key: str = "asin",
     and task. Not idempotent: apply each batch once.
     """
     inc = mean_by_product(batch, key, score).select(key, "score_sum", "score_count")
-    both = state.select(key, "score_sum", "score_count").unionByName(inc)
+    return merge_state(state, inc, key)
+
+
+def merge_state(state: DataFrame, increments: DataFrame, key: str = "asin") -> DataFrame:
+    """Add per-key ``score_sum, score_count`` increments to the state."""
+    both = state.select(key, "score_sum", "score_count").unionByName(
+        increments.select(key, "score_sum", "score_count"))
     merged = both.groupBy(key).agg(F.sum("score_sum").alias("score_sum"),
-                                   F.sum("score_count").alias("score_count"))
+                                   F.sum("score_count").cast("bigint").alias("score_count"))
     return merged.withColumn("polarity_avg", F.col("score_sum") / F.col("score_count"))
 
 

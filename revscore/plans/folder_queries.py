@@ -367,3 +367,28 @@ def paged_incremental_scoring(spark: SparkSession, d: str) -> DataFrame:
                                          job_location(spark, "paged_incremental_scoring", d))
     return res.rows
 
+
+
+# Streams --------------------------------------------------------------------------
+
+def _review_stream(spark, d):
+    from revscore.streaming.jobs import review_stream
+    return review_stream(spark, d, glob="reviews.parquet")
+
+
+def streaming_review_scoring(spark: SparkSession, d: str) -> DataFrame:
+    from revscore.streaming import jobs as S
+    return S.streaming_review_scoring(spark, _review_stream(spark, d), _words(spark, d),
+                                      job_location(spark, "streaming_review_scoring", d))
+
+
+def streaming_product_means(spark: SparkSession, d: str) -> DataFrame:
+    from revscore.streaming import jobs as S
+    return S.streaming_product_means(spark, _review_stream(spark, d), _words(spark, d),
+                                     job_location(spark, "streaming_product_means", d))
+
+
+def streaming_monthly_sentiment(spark: SparkSession, d: str) -> DataFrame:
+    from revscore.streaming import jobs as S
+    return S.streaming_monthly_sentiment(spark, _review_stream(spark, d), _words(spark, d),
+                                         job_location(spark, "streaming_monthly_sentiment", d))
