@@ -131,7 +131,7 @@ def masked_punctuation(seg: DataFrame, words: WordLists) -> DataFrame | None:
     which lets callers skip the join entirely.
     """
     emo = words.emoticons.filter(F.col("token").rlike(r"[!?]"))
-    if emo.limit(1).count() == 0:
+    if not words.emoticons_hold_marks():
         return None
     pieces = seg.select(*SENTENCE_KEY, F.explode(F.filter(
         F.split("emph_str", " "), lambda p: p.rlike(r"[!?]"))).alias("piece"))

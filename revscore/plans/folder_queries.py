@@ -183,8 +183,11 @@ def merge_running_average(spark: SparkSession, d: str) -> DataFrame:
 
 
 def upsert_product_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Merge fresh product means into the earlier score table, written to a new location."""
+    from revscore.sources.sinks import write_table
     updates = table_scoring_job(spark, d)
-    return P.upsert_product_scores(_t(spark, d, "prior_product_scores"), updates)
+    merged = P.upsert_product_scores(_t(spark, d, "prior_product_scores"), updates)
+    return write_table(spark, merged, job_location(spark, "upsert_product_scores", d))
 
 
 def unreviewed_products(spark: SparkSession, d: str) -> DataFrame:

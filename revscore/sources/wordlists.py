@@ -202,6 +202,13 @@ class WordLists:
             self.__dict__["_lookup"] = cached
         return cached
 
+    def emoticons_hold_marks(self) -> bool:
+        """Whether any emoticon key contains '!' or '?' (checked once)."""
+        if "_marks" not in self.__dict__:
+            hit = self.emoticons.filter(F.col("token").rlike(r"[!?]")).limit(1).count() > 0
+            self.__dict__["_marks"] = hit
+        return self.__dict__["_marks"]
+
     def vocabulary(self) -> DataFrame:
         """One row per key for lookups of lower-cased tokens.
 
