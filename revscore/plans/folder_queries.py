@@ -88,8 +88,19 @@ def word_list_rejects(spark: SparkSession, d: str) -> DataFrame:
 
 # Filters, samples, pages -----------------------------------------------------
 
+def _side_table(spark, df, job, d):
+    """Write ``df`` as a committed side table of ``job`` and return it as stored."""
+    from revscore.sources.sinks import write_table
+    return write_table(spark, df, job_location(spark, job, d))
+
+
 def scorable_reviews(spark: SparkSession, d: str) -> DataFrame:
-    return R.scorable_reviews(_t(spark, d, "reviews"))
+    """Scorable flag and reason for every review; unscorable ones go to a quarantine table."""
+    reviews = _t(spark, d, "reviews")
+    flags = R.scorable_reviews(reviews)
+    quarantine = reviews.join(flags.filter(~F.col("scorable")).select("id", "reason"), "id")
+    _side_table(spark, quarantine, "scorable_reviews_quarantine", d)
+    return flags
 
 
 def sample_reviews(spark: SparkSession, d: str) -> DataFrame:
@@ -297,8 +308,10 @@ def corpus_profile_job(spark: SparkSession, d: str) -> DataFrame:
 # Quality -------------------------------------------------------------------------
 
 def orphan_reviews(spark: SparkSession, d: str) -> DataFrame:
-    return quality.orphan_reviews(_read_docs(_t(spark, d, "review_docs")),
-                                  _t(spark, d, "product_docs"))
+    """Orphan review documents, written to their own quarantine table."""
+    orphans = quality.orphan_reviews(_read_docs(_t(spark, d, "review_docs")),
+                                     _t(spark, d, "product_docs"))
+    return _side_table(spark, orphans, "orphan_reviews", d)
 
 
 def duplicate_documents(spark: SparkSession, d: str) -> DataFrame:
@@ -306,7 +319,8 @@ def duplicate_documents(spark: SparkSession, d: str) -> DataFrame:
 
 
 def late_reviews(spark: SparkSession, d: str) -> DataFrame:
-    return R.late_reviews(_t(spark, d, "reviews"))
+    """Late reviews, written to a side table for review."""
+    return _side_table(spark, R.late_reviews(_t(spark, d, "reviews")), "late_reviews", d)
 
 
 # Vocabulary -----------------------------------------------------------------------
