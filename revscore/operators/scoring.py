@@ -292,17 +292,38 @@ def _sentence_sums(scored_tokens: DataFrame) -> DataFrame:
     )
 
 
-def _apply_emphasis(sums: DataFrame, masked: DataFrame | None) -> DataFrame:
-    if masked is not None:
-        sums = sums.join(masked, SENTENCE_KEY, "left")
-        n_excl = F.col("n_excl") - F.coalesce("masked_excl", F.lit(0))
-        n_quest = F.col("n_quest") - F.coalesce("masked_quest", F.lit(0))
-    else:
-        n_excl, n_quest = F.col("n_excl"), F.col("n_quest")
-    amp = emphasis(n_excl, n_quest)
-    out = sums.withColumn("emphasis", amp).withColumn(
-        "compound", compound(F.col("valence_sum"), F.col("emphasis")))
-    return out.drop("masked_excl", "masked_quest")
+def _merge_by_sentence(*parts: DataFrame) -> DataFrame:
+    """Combine per-sentence rows from several branches into one row per sentence.
+
+    A union followed by an aggregate keeps the id partitioning (a join on the
+    three sentence keys would re-shuffle both sides). ``valence_sum`` stays
+    null for a sentence no part scored.
+    """
+    cols = ["valence_sum", "n_sentences", "n_excl", "n_quest", "masked_excl", "masked_quest",
+            "has_tokens"]
+    aligned = [p.select(*SENTENCE_KEY, *[(F.col(c) if c in p.columns else F.lit(None)).cast(
+        "boolean" if c == "has_tokens" else "double" if c == "valence_sum" else "int").alias(c)
+        for c in cols]) for p in parts]
+    both = aligned[0]
+    for p in aligned[1:]:
+        both = both.unionByName(p)
+    return both.groupBy(*SENTENCE_KEY).agg(
+        F.max("valence_sum").alias("valence_sum"),
+        F.max("n_sentences").alias("n_sentences"),
+        F.max("n_excl").alias("n_excl"),
+        F.max("n_quest").alias("n_quest"),
+        F.coalesce(F.sum("masked_excl"), F.lit(0)).alias("masked_excl"),
+        F.coalesce(F.sum("masked_quest"), F.lit(0)).alias("masked_quest"),
+        F.coalesce(F.max("has_tokens"), F.lit(False)).alias("has_tokens"),
+    )
+
+
+def _apply_emphasis(merged: DataFrame) -> DataFrame:
+    amp = emphasis(F.col("n_excl") - F.col("masked_excl"), F.col("n_quest") - F.col("masked_quest"))
+    out = merged.withColumn("valence_sum", F.coalesce("valence_sum", F.lit(0.0))) \
+        .withColumn("emphasis", amp) \
+        .withColumn("compound", compound(F.col("valence_sum"), F.col("emphasis")))
+    return out.drop("masked_excl", "masked_quest", "has_tokens")
 
 
 class Scorer:
@@ -327,12 +348,17 @@ class Scorer:
         By default only sentences with tokens get a row (the others score 0);
         ``all_sentences`` adds the rest with a zero sum.
         """
-        sums = _sentence_sums(self.token_scores(seg))
+        sums = _sentence_sums(self.token_scores(seg)).withColumn("has_tokens", F.lit(True))
+        parts = [sums]
         if all_sentences:
-            base = seg.select(*SENTENCE_KEY, "n_sentences", "n_excl", "n_quest")
-            sums = base.join(sums.select(*SENTENCE_KEY, "valence_sum"), SENTENCE_KEY, "left") \
-                .withColumn("valence_sum", F.coalesce("valence_sum", F.lit(0.0)))
-        return _apply_emphasis(sums, masked_punctuation(seg, self.words))
+            parts.append(seg.select(*SENTENCE_KEY, "n_sentences", "n_excl", "n_quest"))
+        masked = masked_punctuation(seg, self.words)
+        if masked is not None:
+            parts.append(masked)
+        merged = _merge_by_sentence(*parts)
+        if not all_sentences:
+            merged = merged.filter("has_tokens")
+        return _apply_emphasis(merged)
 
     def field_scores(self, reviews: DataFrame) -> DataFrame:
         """Per review id: ``text_score`` and ``title_score`` (null when absent).
