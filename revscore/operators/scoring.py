@@ -73,6 +73,39 @@ def _whole_sentence():
     return _sentence_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def scoring_partitions(spark) -> int:
+    """Partitions for id-partitioned review rows.
+
+    Fixed rather than left to adaptive coalescing: a review row becomes tens of
+    token rows after the shuffle, so shuffled bytes understate the work. At
+    least the configured shuffle partitions and twice the default parallelism.
+    """
+    conf = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(conf, 2 * spark.sparkContext.defaultParallelism)
+
+
+def hash_partitioned_on(df: DataFrame, col: str) -> bool:
+    """Whether the physical plan already hash-partitions ``df`` on ``col`` alone."""
+    try:
+        plan = df._jdf.queryExecution().executedPlan()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            plan = plan.initialPlan()
+        part = plan.outputPartitioning().toString()
+    except Exception:
+        return False
+    if not part.startswith("hashpartitioning("):
+        return False
+    exprs = part[len("hashpartitioning("):].rsplit(",", 1)[0].strip()
+    return "," not in exprs and exprs.split("#")[0] == col
+
+
+def partition_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
+    """Hash-partition on the id unless the plan already is (as after a dedupe on it)."""
+    if hash_partitioned_on(df, id_col):
+        return df
+    return df.repartition(scoring_partitions(df.sparkSession), id_col)
+
+
 def prepare_reviews(reviews: DataFrame, id_col: str = "id", text_col: str = "review_text",
                     title_col: str = "title", partition: bool = True) -> DataFrame:
     """Rename to ``id, review_text, title`` and hash-partition on ``id``.
@@ -85,7 +118,7 @@ def prepare_reviews(reviews: DataFrame, id_col: str = "id", text_col: str = "rev
         F.col(text_col).alias("review_text"),
         F.col(title_col).alias("title"),
     )
-    return df.repartition("id") if partition else df
+    return partition_by_id(df) if partition else df
 
 
 def segments(reviews: DataFrame, fields: tuple[str, ...] = ("text", "title")) -> DataFrame:
@@ -387,7 +420,7 @@ def score_reviews(reviews: DataFrame, words: WordLists, id_col: str = "id",
     Null when the text or the title is null or blank. All input columns are
     kept. ``id_col`` must identify a review.
     """
-    base = reviews.repartition(id_col) if partition else reviews
+    base = partition_by_id(reviews, id_col) if partition else reviews
     scorer = Scorer(words, max_broadcast_rows)
     prepared = prepare_reviews(base.filter(scorable(F.col(text_col), F.col(title_col))),
                                id_col, text_col, title_col, partition=False)
