@@ -183,3 +183,13 @@ SELECT id, asin, review_time, CAST(prev - 604800 AS BIGINT) AS watermark,
        CAST(prev - review_time AS BIGINT) AS behind_seconds
 FROM r WHERE review_time < prev - 604800
 """
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row ``n``: the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("n"))
+
+
+def order_by_product(df: DataFrame, key: str = "asin") -> DataFrame:
+    """Rows sorted by product key, nulls last (a distributed range sort)."""
+    return df.orderBy(F.col(key).asc_nulls_last())

@@ -71,6 +71,18 @@ def conform_reviews(df: DataFrame) -> DataFrame:
                         F.lit(None).cast("string").alias("review_date_text"), "asin", "overall")
 
 
+def conform_products(df: DataFrame, layout: str = "table") -> DataFrame:
+    """Products as ``id, title, description`` (+ other fields for documents).
+
+    ``layout="table"`` casts a relational product table to its declared
+    schema; ``layout="documents"`` renames a product document's ``asin`` to
+    ``id`` and keeps its other fields.
+    """
+    if layout == "documents":
+        return read_products(df)
+    return conform_to_schema(df, PRODUCT_TABLE_SCHEMA)
+
+
 def read_review_table(spark: SparkSession, path: str, fmt: str = "parquet",
                       **options: str) -> DataFrame:
     """Read relational reviews from files and conform them to the declared schema."""
