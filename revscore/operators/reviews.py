@@ -49,15 +49,16 @@ def sample_reviews(reviews: DataFrame, fraction: float = 0.01, seed: int = 42,
     return reviews.filter(u < F.lit(float(fraction)))
 
 
-def ranked_reviews(reviews: DataFrame, id_col: str = "id", key_col: str = "asin") -> DataFrame:
-    """All reviews with ``rank``: 1-based position in (key asc nulls last, id asc) order.
+def ranked_keys(reviews: DataFrame, id_col: str = "id", key_col: str = "asin") -> DataFrame:
+    """``id, rank``: 1-based position of each review in (key asc nulls last, id asc) order.
 
-    A distributed range sort; each row's rank is its partition's offset plus
-    its position in the partition, so no single task sees the whole order.
-    The per-partition counts (one row per partition) are the only thing
-    gathered.
+    Only the two key columns are range-sorted and materialized. A row's rank is
+    its partition's offset plus its position in the partition, so no single
+    task sees the whole order; the per-partition counts (one row per
+    partition) are the only thing gathered.
     """
-    ordered = materialize(reviews.orderBy(F.col(key_col).asc_nulls_last(), F.col(id_col).asc())
+    keys = reviews.select(F.col(id_col).alias("_rid"), F.col(key_col).alias("_key"))
+    ordered = materialize(keys.orderBy(F.col("_key").asc_nulls_last(), F.col("_rid").asc())
                           .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
@@ -69,14 +70,25 @@ def ranked_reviews(reviews: DataFrame, id_col: str = "id", key_col: str = "asin"
     )
     ranked = ordered.join(F.broadcast(offsets), "_part")
     rank = (F.coalesce("_off", F.lit(0)) + F.col("_idx") + 1).cast("bigint")
-    return ranked.select(rank.alias("rank"), *reviews.columns)
+    return ranked.select(F.col("_rid").alias(id_col), rank.alias("rank"))
+
+
+def ranked_reviews(reviews: DataFrame, id_col: str = "id", key_col: str = "asin") -> DataFrame:
+    """All review rows with their ``rank`` in (key, id) order."""
+    ranks = ranked_keys(reviews, id_col, key_col)
+    return reviews.join(ranks, id_col).select("rank", *reviews.columns)
 
 
 def page_reviews(reviews: DataFrame, limit: int = 2000, offset: int = 0,
                  id_col: str = "id", key_col: str = "asin") -> DataFrame:
-    """Rows ``offset+1 .. offset+limit`` of the (key, id) order, with their rank."""
-    ranked = ranked_reviews(reviews, id_col, key_col)
-    return ranked.filter((F.col("rank") > offset) & (F.col("rank") <= offset + limit))
+    """Rows ``offset+1 .. offset+limit`` of the (key, id) order, with their rank.
+
+    The page's ids (at most ``limit`` rows) are broadcast back to the review
+    rows, so only the narrow keys are ever sorted.
+    """
+    page = ranked_keys(reviews, id_col, key_col).filter(
+        (F.col("rank") > offset) & (F.col("rank") <= offset + limit))
+    return reviews.join(F.broadcast(page), id_col).select("rank", *reviews.columns)
 
 
 def rating_pairs(scored: DataFrame, stars: str = "overall", score: str = "polarity") -> DataFrame:
