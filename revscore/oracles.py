@@ -7,7 +7,7 @@ live beside the code they check.
 
 from __future__ import annotations
 
-from revscore.operators import products, profile, quality, reviews, stats
+from revscore.operators import products, profile, quality, reviews, scoring_sql, stats
 from revscore.sources import reviews as sources
 from revscore.sources import wordlists
 
@@ -33,4 +33,9 @@ ORACLE_SQL: dict[str, str] = {
     "corpus_profile_job": profile.CORPUS_PROFILE_SQL,
     "orphan_reviews": quality.ORPHAN_REVIEWS_SQL,
     "duplicate_documents": quality.DUPLICATE_DOCUMENTS_SQL,
+    "score_reviews": scoring_sql.SCORE_REVIEWS_SQL,
+    "rating_correlation": scoring_sql.RATING_CORRELATION_SQL,
+    "product_scores": scoring_sql.PRODUCT_SCORES_SQL,
+    "polarity_histogram": scoring_sql.POLARITY_HISTOGRAM_SQL,
+    "star_score_disagreement": scoring_sql.STAR_SCORE_DISAGREEMENT_SQL,
 }
