@@ -59,14 +59,15 @@ emo AS ({LOAD_EMOTICONS_SQL}),
 mods AS ({LOAD_MODIFIERS_SQL}),
 slang AS ({LOAD_SLANG_SQL}),
 negs AS ({LOAD_NEGATIONS_SQL}),
-src AS (SELECT id, review_text, title FROM reviews WHERE {_SCORABLE}),
-sarr AS (SELECT id, regexp_extract_all(review_text, {_q(SENTENCE_PATTERN)}) AS arr FROM src),
+sarr AS (SELECT id, regexp_extract_all(review_text, {_q(SENTENCE_PATTERN)}) AS arr FROM reviews
+         WHERE review_text IS NOT NULL AND {_HAS.format(c='review_text')}),
 seg AS (
   SELECT id, 'text' AS field, i - 1 AS sent_pos, len(arr) AS n_sentences,
          trim(arr[i], {_WS}) AS tok_str, trim(arr[i], {_WS}) AS emph_str
   FROM (SELECT id, arr, generate_subscripts(arr, 1) AS i FROM sarr)
   UNION ALL
-  SELECT id, 'title', 0, 1, trim(regexp_extract(title, {_q(SENTENCE_PATTERN)}), {_WS}), title FROM src),
+  SELECT id, 'title', 0, 1, trim(regexp_extract(title, {_q(SENTENCE_PATTERN)}), {_WS}), title
+  FROM reviews WHERE title IS NOT NULL AND {_HAS.format(c='title')}),
 pieces AS (
   SELECT {_SENTENCE_KEY}, j - 1 AS piece_pos, parts[j] AS piece
   FROM (SELECT *, generate_subscripts(parts, 1) AS j
@@ -215,3 +216,14 @@ SELECT id, asin, overall, polarity, 2 * polarity + 3 AS score_stars,
 FROM scored WHERE polarity IS NOT NULL AND overall IS NOT NULL
   AND abs(2 * polarity + 3 - overall) >= 2
 """
+
+SENTENCE_SCORES_SQL = f"""
+WITH {SCORED_REVIEWS_CTE}
+SELECT id, field, CAST(sent_pos AS INTEGER) AS sent_pos, CAST(valence_sum AS DOUBLE) AS valence_sum,
+       CAST(emphasis AS DOUBLE) AS emphasis, CAST(compound AS DOUBLE) AS compound
+FROM compounds
+"""
+
+TEXT_SCORES_SQL = f"WITH {SCORED_REVIEWS_CTE} SELECT id, text_score FROM fields WHERE text_score IS NOT NULL"
+
+TITLE_SCORES_SQL = f"WITH {SCORED_REVIEWS_CTE} SELECT id, title_score FROM fields WHERE title_score IS NOT NULL"

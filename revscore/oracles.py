@@ -38,4 +38,7 @@ ORACLE_SQL: dict[str, str] = {
     "product_scores": scoring_sql.PRODUCT_SCORES_SQL,
     "polarity_histogram": scoring_sql.POLARITY_HISTOGRAM_SQL,
     "star_score_disagreement": scoring_sql.STAR_SCORE_DISAGREEMENT_SQL,
+    "sentence_scores": scoring_sql.SENTENCE_SCORES_SQL,
+    "text_scores": scoring_sql.TEXT_SCORES_SQL,
+    "title_scores": scoring_sql.TITLE_SCORES_SQL,
 }
