@@ -39,7 +39,7 @@ def test_jdbc_round_trip_keeps_nulls_and_types(spark, sf0001):
 def test_word_list_files_load_like_tables(spark):
     d = tempfile.mkdtemp(prefix="revscore-lists-")
     path = os.path.join(d, "lexicon.txt")
-    with open(path, "w", encoding="utf-8") as f:
+    with open(path, "w", encoding="utf-8") as f:  # a made-up word list for the test
         f.write("good\t2.0\t0.5\t[1, 2]\nbad\t-2.5\ngood\t1.5\n\nno tab here\n")
     lines = read_lines(spark, path)
     assert [tuple(r) for r in lines.orderBy("line_no").collect()][:2] == [
