@@ -227,3 +227,15 @@ FROM compounds
 TEXT_SCORES_SQL = f"WITH {SCORED_REVIEWS_CTE} SELECT id, text_score FROM fields WHERE text_score IS NOT NULL"
 
 TITLE_SCORES_SQL = f"WITH {SCORED_REVIEWS_CTE} SELECT id, title_score FROM fields WHERE title_score IS NOT NULL"
+
+TOKENIZE_SENTENCES_SQL = f"""
+WITH {SCORED_REVIEWS_CTE}
+SELECT id, field, CAST(sent_pos AS INTEGER) AS sent_pos, CAST(pos AS INTEGER) AS tok_pos,
+       tok AS token, masked FROM kept
+"""
+
+TOKEN_SCORES_SQL = f"""
+WITH {SCORED_REVIEWS_CTE}
+SELECT id, field, CAST(sent_pos AS INTEGER) AS sent_pos, CAST(pos AS INTEGER) AS tok_pos,
+       tok AS token, low AS token_lower, CAST(valence AS DOUBLE) AS valence FROM tokscores
+"""

@@ -41,4 +41,6 @@ ORACLE_SQL: dict[str, str] = {
     "sentence_scores": scoring_sql.SENTENCE_SCORES_SQL,
     "text_scores": scoring_sql.TEXT_SCORES_SQL,
     "title_scores": scoring_sql.TITLE_SCORES_SQL,
+    "tokenize_sentences": scoring_sql.TOKENIZE_SENTENCES_SQL,
+    "token_scores": scoring_sql.TOKEN_SCORES_SQL,
 }
