@@ -57,3 +57,13 @@ def test_paged_and_yearly_jobs_equal_one_full_computation(spark, sf001):
     allp = {r.asin: r.c for r in scored.filter(F.col("polarity").isNotNull() & F.col("asin").isNotNull())
             .groupBy("asin").agg(F.count("*").alias("c")).collect()}
     assert {r.asin: r.score_count for r in yearly.collect()} == allp
+
+
+def test_job_scoring_plan_shuffles_review_rows_only(spark, sf001):
+    import re
+    words = catalog.word_lists(spark, sf001)
+    scored, _ = jobs._score_partitioned(catalog.table(spark, sf001, "reviews"), words, "id",
+                                        "review_text", "title", "polarity")
+    plan = re.sub(r"InMemoryRelation.*", "", scored._jdf.queryExecution().executedPlan().toString())
+    assert not re.findall(r"Exchange hashpartitioning\(id#\d+L, field", plan)
+    assert len(re.findall(r"Exchange hashpartitioning\(id#\d+L, \d+\)", plan)) <= 2
