@@ -62,7 +62,7 @@ def test_paged_and_yearly_jobs_equal_one_full_computation(spark, sf001):
 def test_job_scoring_plan_shuffles_review_rows_only(spark, sf001):
     import re
     words = catalog.word_lists(spark, sf001)
-    scored, _ = jobs._score_partitioned(catalog.table(spark, sf001, "reviews"), words, "id",
+    scored = jobs._score_partitioned(catalog.table(spark, sf001, "reviews"), words, "id",
                                         "review_text", "title", "polarity")
     plan = re.sub(r"InMemoryRelation.*", "", scored._jdf.queryExecution().executedPlan().toString())
     assert not re.findall(r"Exchange hashpartitioning\(id#\d+L, field", plan)
