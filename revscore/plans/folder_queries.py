@@ -409,3 +409,8 @@ def streaming_monthly_sentiment(spark: SparkSession, d: str) -> DataFrame:
     from revscore.streaming import jobs as S
     return S.streaming_monthly_sentiment(spark, _review_stream(spark, d), _words(spark, d),
                                          job_location(spark, "streaming_monthly_sentiment", d))
+
+
+def reviews_by_product_chunks(spark: SparkSession, d: str) -> DataFrame:
+    """Each product's reviews nested in id order, in lists bounded by id range."""
+    return P.reviews_by_product_chunks(_t(spark, d, "reviews"), _t(spark, d, "products"))
