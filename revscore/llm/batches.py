@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from revscore.session import work_root
+
 ROWS_PER_STEP = 1000
 
 
-def map_columns(rows: DataFrame, schema: str, make: Callable[[], Callable[..., Sequence]]
+def map_columns(rows: DataFrame, schema: str | StructType, make: Callable[[], Callable[..., Sequence]]
                 ) -> DataFrame:
     """Apply a function of columns to the rows, ``ROWS_PER_STEP`` at a time.
 
@@ -20,7 +23,7 @@ def map_columns(rows: DataFrame, schema: str, make: Callable[[], Callable[..., S
     array per column of ``rows`` and returns the columns of ``schema`` (lists
     or arrays, of any common length).
     """
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
@@ -28,7 +31,8 @@ def map_columns(rows: DataFrame, schema: str, make: Callable[[], Callable[..., S
             for start in range(0, batch.num_rows, ROWS_PER_STEP):
                 columns = function(*batch.slice(start, ROWS_PER_STEP).columns)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)],
+                    [c if isinstance(c, pa.Array) and c.type == f.type else pa.array(c, f.type)
+                     for c, f in zip(columns, fields, strict=True)],
                     schema=fields)
 
     return rows.mapInArrow(run, schema)
@@ -37,3 +41,13 @@ def map_columns(rows: DataFrame, schema: str, make: Callable[[], Callable[..., S
 def texts(column: pa.Array) -> list[str]:
     """The strings of a column; a null is the empty text."""
     return [t or "" for t in column.to_pylist()]
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet in the shared work folder and read them back.
+
+    Cuts the lineage like a checkpoint, and later passes read only the columns they use.
+    """
+    path = f"{work_root(rows.sparkSession)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscore.catalog import table
-from revscore.llm import encoding
+from revscore.llm import encoding, language
+from revscore.llm.near_copies import near_copy_classes
+from revscore.llm.overlaps import benchmark_overlaps
+from revscore.llm.personal_data import KINDS, find_personal_data, train_detector
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +20,39 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-copies that each document belongs to."""
+    return near_copy_classes(table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return benchmark_overlaps(table(spark, data_dir, "documents"),
+                              table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the plain finds, all finds."""
+    docs = table(spark, data_dir, "documents")
+    found = find_personal_data(docs, train_detector(docs))
+
+    def joined(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    return found.select(
+        "doc_id", *(F.expr(f"cast(size(filter(found, s -> s.kind = '{kind}')) as long)")
+                    .alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(joined("found").cast("binary"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out of learning."""
+    docs = table(spark, data_dir, "documents")
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    predicted = language.predict(docs, language.learn_profiles(docs.where(part != 2)))
+    return predicted.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"),
+                            "lang_pred", "score")
