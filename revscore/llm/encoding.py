@@ -26,7 +26,8 @@ from revscore.session import materialize
 LEXICON_WORDS = 131_072
 #: Words a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
-# Everything between Unicode white space.
+# Everything between Unicode white space. str.split() also splits at four other marks.
+MARKS = "\x1c\x1d\x1e\x1f"
 WORD = regex.compile("[^\t-\r \x85\xa0  -     　]+")
 
 
@@ -42,6 +43,10 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(others)}
 
 
+def split_words(text: str) -> list[str]:
+    return WORD.findall(text) if any(m in text for m in MARKS) else text.split()
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words it has met."""
 
@@ -71,7 +76,7 @@ class WordEncoder:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        known, split = self.known, [WORD.findall(d) for d in documents]
+        known, split = self.known, [split_words(d) for d in documents]
         new = list({w for words in split for w in words if w not in known})
         for word, ids in zip(new, self.lexicon.find(new) if self.lexicon else [None] * len(new)):
             known[word] = self.merge(word) if ids is None else ids
@@ -108,7 +113,7 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, text_col: str = "text",
         encoder = WordEncoder(f.read())
     entries = {}
     for text in frequent_words(docs, text_col, limit):
-        for word in WORD.findall(text):
+        for word in split_words(text):
             entries[word] = np.frombuffer(encoder.merge(word), np.uint32).tolist()
     return share_file(docs.sparkSession, compile_lexicon(entries))
 

@@ -42,16 +42,15 @@ def sketch_keys(words: np.ndarray) -> np.ndarray:
         run = np.arange(len(grams)) - np.maximum.accumulate(np.where(new, np.arange(len(grams)), 0))
         grams = grams.copy()
         grams[order] = mix(ranked + run.astype(np.uint64) * ODD)
-    take, keys = min(SMALLEST, len(grams)), np.empty(SKETCHES, np.uint64)
-    for i in range(SKETCHES):
-        h = (grams ^ (ODD * np.uint64(i + 1))) * (ODD ^ np.uint64(i << 20))
-        h ^= h >> np.uint64(32)
-        h *= ODD
-        at = np.sort(np.argpartition(h, take - 1)[:take]) if take < len(h) else np.arange(take)
-        key = np.uint64(i)
-        for gram in grams[at]:
-            key = mix((key + gram) * ODD)
-        keys[i] = key
+    take, keys = min(SMALLEST, len(grams)), np.arange(SKETCHES, dtype=np.uint64)
+    step = max(1, 1_000_000 // len(grams))  # hash functions at a time
+    for start in range(0, SKETCHES, step):
+        seeds = keys[start:start + step, None]
+        h = (grams ^ ODD * (seeds + np.uint64(1))) * (ODD ^ seeds << np.uint64(20))
+        h = (h ^ h >> np.uint64(32)) * ODD
+        least = np.sort(np.argpartition(h, take - 1, axis=1)[:, :take], axis=1)
+        for i in range(take):  # in text order
+            keys[start:start + step] = mix((keys[start:start + step] + grams[least[:, i]]) * ODD)
     return keys.view(np.int64)
 
 
@@ -187,7 +186,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                    .withColumn("root", F.coalesce("root", "digest")))
         mixed = members.groupBy("key").agg((F.min("root") != F.max("root")).alias("mixed"))
         members = stored(members.join(mixed.where("mixed"), "key", "left_semi"))
-        pivots *= 64
+        pivots *= 8
 
     rows = rows.select("id", "digest")
     if classes is not None:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscore.catalog import table
-from revscore.llm import encoding, language
+from revscore.llm import encoding, language, page_text, token_shards
+from revscore.llm.context_mixing import score_texts
 from revscore.llm.near_copies import near_copy_classes
 from revscore.llm.overlaps import benchmark_overlaps
 from revscore.llm.personal_data import KINDS, find_personal_data, train_detector
+from revscore.llm.token_lengths import length_histogram
+from revscore.session import work_root
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +61,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = language.predict(docs, language.learn_profiles(docs.where(part != 2)))
     return predicted.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"),
                             "lang_pred", "score")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token blocks and read them back: place, size and checksum of each."""
+    path = f"{work_root(spark)}/{uuid.uuid4().hex}"
+    token_shards.write_shards(table(spark, data_dir, "documents"), path,
+                              encoding.word_tokenizer_file(), end_id=2)
+    return token_shards.read_documents(spark.read.parquet(path)).select(
+        F.col("key").alias("doc_id"), "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and tokens every context limit keeps."""
+    return length_histogram(encoding.encode(table(spark, data_dir, "documents"),
+                                            encoding.word_tokenizer_file()))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, data_dir, "pages")
+    found = page_text.main_texts(pages, page_text.train_page_model(pages))
+    urls = pages.select("page_id", "url")
+    return found.join(urls, "page_id").select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of the others; a seventh is held out of learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = score_texts(table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                         *scores.columns[1:])
