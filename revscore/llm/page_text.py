@@ -36,7 +36,7 @@ SIDE = frozenset(
 
 # Common page layouts to learn from. {main} is the text to keep, {links} and {line} are not.
 LAYOUTS = (
-    "<nav>{links}</nav><article><h1>{line}</h1>{main}</article><footer>{line}</footer>",
+    "<nav>{links}</nav><div class='ad'>{line}</div><article>{main}</article><footer>{line}</footer>",
     "<div class='ad'>{line}</div><main>{main}<aside>{line}</aside></main><footer>{links}</footer>",
     "<header>{line}{links}</header><div id='content'>{main}</div><div class='sidebar'>{links}</div>",
     "<div id='menu'>{links}</div><div class='post-body'>{main}<div class='share'>{links}</div></div>"
@@ -55,7 +55,8 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.words = ["html"], [-1], [frozenset()]
-        self.runs: list[tuple[int, int, str]] = []  # element, block, text
+        self.runs: list[tuple[int, int, str]] = []  # block-level element, block, text
+        self.linked, self.in_link = [0], False  # letters within links, by element
         self.open, self.block, self.marked = [0], 0, set()
         self.feed(html)
         self.close()
@@ -63,19 +64,20 @@ class Page(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.runs.append((self.open[-1], self.block, " "))
-        if tag in EMPTY:
+        if tag == "a":
+            self.in_link = True
+        if tag in EMPTY or tag in INLINE:
             return
-        if tag not in INLINE:
-            self.block += 1
-            if tag in ("p", "li", "td", "tr"):  # these end an open one of their kind
-                limit = {"li": ("ul", "ol"), "td": ("tr",), "tr": ("table",)}.get(
-                    tag, ("div", "article", "main", "section", "td", "li", "aside"))
-                for depth in range(len(self.open) - 1, 0, -1):
-                    name = self.tags[self.open[depth]]
-                    if name == tag:
-                        del self.open[depth:]
-                    if name == tag or name in limit:
-                        break
+        self.block += 1
+        if tag in ("p", "li", "td", "tr"):  # these end an open one of their kind
+            limit = {"li": ("ul", "ol"), "td": ("tr",), "tr": ("table",)}.get(
+                tag, ("div", "article", "main", "section", "td", "li", "aside"))
+            for depth in range(len(self.open) - 1, 0, -1):
+                name = self.tags[self.open[depth]]
+                if name == tag:
+                    del self.open[depth:]
+                if name == tag or name in limit:
+                    break
         words = {tag}
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
@@ -84,12 +86,16 @@ class Page(HTMLParser):
                 self.marked.add(len(self.tags))
         self.tags.append(tag)
         self.parents.append(self.open[-1])
+        self.linked.append(0)
         self.words.append(frozenset(words))
         self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag):
-        if tag not in INLINE:
-            self.block += 1
+        if tag == "a":
+            self.in_link = False
+        if tag in INLINE:
+            return
+        self.block += 1
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[depth]] == tag:
                 del self.open[depth:]
@@ -97,11 +103,12 @@ class Page(HTMLParser):
 
     def handle_data(self, data):
         self.runs.append((self.open[-1], self.block, data))
+        self.linked[self.open[-1]] += len(data) * self.in_link
 
     def features(self) -> np.ndarray:
         """One row per element: its subtree, place and attribute words."""
         n = len(self.tags)
-        size, links, marks, tags = np.zeros(n), np.zeros(n), np.zeros(n), np.ones(n)
+        size, links, marks, tags = np.zeros(n), np.array(self.linked, float), np.zeros(n), np.ones(n)
         side, content = np.zeros(n), np.zeros(n)
         depth, place, children = np.zeros(n), np.zeros(n), np.zeros(n)
         for i in range(1, n):
@@ -114,7 +121,6 @@ class Page(HTMLParser):
             if self.tags[element] not in NEVER_TEXT:
                 size[element] += len(text)
                 marks[element] += sum(map(text.count, ".,;!?"))
-                links[element] += len(text) * (self.tags[element] == "a")
         for i in range(n - 1, 0, -1):
             for values in (size, links, marks, tags):
                 values[self.parents[i]] += values[i]
@@ -161,16 +167,18 @@ def labelled_elements(html: str, number: int) -> tuple[np.ndarray, list[float]]:
     page = Page(html)
     lines = [" ".join(t.split()).replace("<", " ") for e, _, t in page.runs
              if page.tags[e] not in NEVER_TEXT and t.strip()]
-    long = [t for t in lines if len(t) > 60] or lines or ["text"]
+    long = [t for i, t in enumerate(lines) if len(t) > 60 or i % 2] or ["text"]
     words = " ".join(lines).split() or ["text"]
     links = "<ul>" + "".join(f"<li><a>{w}</a></li>" for w in words[:number % 7 + 3]) + "</ul>"
     made = Page(LAYOUTS[number % len(LAYOUTS)].format(
-        main="<div data-keep>" + "".join(f"<p>{t}</p>" for t in long) + "</div>", links=links,
+        main=f"<h1 data-keep>{' '.join(words[:9])}</h1>" + "".join(
+            f"<p data-keep>{t}</p>" for t in long), links=links,
         line=" ".join(words[:8]), side=" ".join(words[-25:])))
     keep = np.zeros(len(made.tags), bool)
     for i in range(1, len(keep)):
         keep[i] = i in made.marked or keep[made.parents[i]]
-    return made.features(), keep.astype(float).tolist()
+    judged = sorted({e for e, _, t in made.runs if t.strip()})  # only these decide anything
+    return made.features()[judged], keep[judged].astype(float).tolist()
 
 
 def train_page_model(pages: DataFrame, html_col: str = "html", pages_used: int = TRAINING_PAGES
