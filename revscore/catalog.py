@@ -12,10 +12,6 @@ from revscore.sources.wordlists import WordLists
 WORD_LIST_TABLES = ("lexicon_lines", "emoticon_lines", "modifier_lines", "slang_lines",
                     "negation_lines")
 
-# Parsed word lists per (application, folder): they are small, fixed-size
-# inputs, so one session parses and caches them once.
-_WORD_LISTS: dict[tuple[str, str], WordLists] = {}
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of ``data_dir``."""
@@ -23,9 +19,5 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def word_lists(spark: SparkSession, data_dir: str) -> WordLists:
-    """Parse the five word-list line tables of ``data_dir`` (cached per session)."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _WORD_LISTS:
-        _WORD_LISTS[key] = WordLists.from_lines(*(table(spark, data_dir, t)
-                                                  for t in WORD_LIST_TABLES))
-    return _WORD_LISTS[key]
+    """Parse the five word-list line tables of ``data_dir`` as they are now."""
+    return WordLists.from_lines(*(table(spark, data_dir, t) for t in WORD_LIST_TABLES))

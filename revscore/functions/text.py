@@ -18,7 +18,8 @@ SENTENCE_PATTERN = r"(?s)[^ \t\r\n].*?(?:[.!?]+[\"')\]]*(?:[ \t\r\n]+|\z)|\z)"
 
 # Treebank-like tokens: words (with inner apostrophes or hyphens), runs of
 # '!'/'?', ellipses, or any single other visible character.
-TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*|[!?]+|\.{3,}|[^ \t\r\n]"
+# Possessive repeats keep the regex engine from recursing on long chains.
+TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:['-][\p{L}\p{N}]++)*+|[!?]+|\.{3,}|[^ \t\r\n]"
 
 # Clitics split off the end of a word token, as treebank tokenizers do.
 CLITICS = ["n't", "'s", "'m", "'d", "'re", "'ve", "'ll"]
@@ -32,7 +33,7 @@ _WORD_END = rf"(?!{_W}|['-]{_W})"
 # "cannot" -> "can", "not"; "can't-stand" stays whole.
 SCORER_TOKEN_PATTERN = "|".join([
     rf"(?<!{_W}|{_W}['-])(?i:can)(?=(?i:not){_WORD_END})",
-    rf"{_W}+(?:['-]{_W}+)*?(?={_CLITIC}{_WORD_END})",
+    rf"{_W}[\p{{L}}\p{{N}}'-]*?(?<={_W})(?={_CLITIC}{_WORD_END})",
     rf"(?<={_W}){_CLITIC}{_WORD_END}",
     TOKEN_PATTERN,
 ])
@@ -65,10 +66,6 @@ def has_content(c: Column) -> Column:
     return c.rlike(r"[^ \t\r\n]")
 
 
-def is_blank_or_null(c: Column) -> Column:
-    return F.coalesce(~has_content(c), F.lit(True))
-
-
 def split_on_spaces(c: Column) -> Column:
     """Split on single spaces, dropping trailing empty pieces.
 
@@ -92,5 +89,10 @@ def is_upper_word(c: Column) -> Column:
 
 
 def word_tokens(piece: Column) -> Column:
-    """Tokens of one space-free piece of text, clitics split."""
-    return F.regexp_extract_all(piece, F.lit(SCORER_TOKEN_PATTERN), 0)
+    """Tokens of one space-free piece of text, clitics split.
+
+    Inner marks that follow each other end a word. A space between them says
+    so, which lets the pattern take a word as one flat run of characters.
+    """
+    apart = F.regexp_replace(piece, "(?<=['-])(?=['-])", " ")
+    return F.regexp_extract_all(apart, F.lit(SCORER_TOKEN_PATTERN), 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revscore.functions.review import rescale_to_stars, star_bucket
+from revscore.functions.review import rescale_to_stars, star_bucket, utc_date
 from revscore.functions.text import has_content
 from revscore.session import materialize
 
@@ -129,7 +129,7 @@ def polarity_histogram(scored: DataFrame, bins: int = 20) -> DataFrame:
 def monthly_sentiment(scored: DataFrame) -> DataFrame:
     """Per product and calendar month (UTC) written: counts, mean stars, mean polarity."""
     base = scored.filter(F.col("review_time").isNotNull() & F.col("asin").isNotNull())
-    month = F.trunc(F.to_date(F.timestamp_seconds("review_time")), "month")
+    month = F.trunc(utc_date("review_time"), "month")
     return base.groupBy("asin", month.alias("month")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("overall").alias("mean_stars"),

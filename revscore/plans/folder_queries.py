@@ -90,8 +90,8 @@ def word_list_rejects(spark: SparkSession, d: str) -> DataFrame:
 
 def _side_table(spark, df, job, d):
     """Write ``df`` as a committed side table of ``job`` and return it as stored."""
-    from revscore.sources.sinks import write_table
-    return write_table(spark, df, job_location(spark, job, d))
+    from revscore.sources.sinks import write_once
+    return write_once(df, job_location(spark, job))
 
 
 def scorable_reviews(spark: SparkSession, d: str) -> DataFrame:
@@ -195,10 +195,10 @@ def merge_running_average(spark: SparkSession, d: str) -> DataFrame:
 
 def upsert_product_scores(spark: SparkSession, d: str) -> DataFrame:
     """Merge fresh product means into the earlier score table, written to a new location."""
-    from revscore.sources.sinks import write_table
+    from revscore.sources.sinks import write_once
     updates = table_scoring_job(spark, d)
     merged = P.upsert_product_scores(_t(spark, d, "prior_product_scores"), updates)
-    return write_table(spark, merged, job_location(spark, "upsert_product_scores", d))
+    return write_once(merged, job_location(spark, "upsert_product_scores"))
 
 
 def unreviewed_products(spark: SparkSession, d: str) -> DataFrame:
@@ -344,7 +344,7 @@ def star_prediction_model(spark: SparkSession, d: str) -> DataFrame:
     labelled = labelled_reviews(_t(spark, d, "reviews"))
     train = labelled.filter(F.col("id") % 5 != 0)
     test = labelled.filter(F.col("id") % 5 == 0)
-    model = train_star_model(train, job_location(spark, "star_prediction_model", d) + "/model")
+    model = train_star_model(train, job_location(spark, "star_prediction_model") + "/model")
     return predict_stars(model, test)
 
 
@@ -352,36 +352,36 @@ def star_prediction_model(spark: SparkSession, d: str) -> DataFrame:
 
 def table_scoring_job(spark: SparkSession, d: str) -> DataFrame:
     res = jobs.table_scoring_job(spark, _t(spark, d, "reviews"), _t(spark, d, "products"),
-                                 _words(spark, d), job_location(spark, "table_scoring_job", d))
+                                 _words(spark, d), job_location(spark, "table_scoring_job"))
     return res.rows
 
 
 def document_scoring_job(spark: SparkSession, d: str) -> DataFrame:
     res = jobs.document_scoring_job(spark, _t(spark, d, "review_docs"),
                                     _t(spark, d, "product_docs"), _words(spark, d),
-                                    job_location(spark, "document_scoring_job", d))
+                                    job_location(spark, "document_scoring_job"))
     return res.rows
 
 
 def write_scored_reviews(spark: SparkSession, d: str) -> DataFrame:
     return jobs.write_scored_reviews(spark, _t(spark, d, "reviews"), _words(spark, d),
-                                     job_location(spark, "write_scored_reviews", d))
+                                     job_location(spark, "write_scored_reviews"))
 
 
 def write_score_documents(spark: SparkSession, d: str) -> DataFrame:
     return jobs.write_score_documents(spark, _t(spark, d, "review_docs"), _words(spark, d),
-                                      job_location(spark, "write_score_documents", d))
+                                      job_location(spark, "write_score_documents"))
 
 
 def incremental_product_means(spark: SparkSession, d: str) -> DataFrame:
     return jobs.incremental_product_means(spark, _t(spark, d, "reviews"), _words(spark, d),
-                                          job_location(spark, "incremental_product_means", d))
+                                          job_location(spark, "incremental_product_means"))
 
 
 def paged_incremental_scoring(spark: SparkSession, d: str) -> DataFrame:
     res = jobs.paged_incremental_scoring(spark, _t(spark, d, "reviews"), _t(spark, d, "products"),
                                          _words(spark, d),
-                                         job_location(spark, "paged_incremental_scoring", d))
+                                         job_location(spark, "paged_incremental_scoring"))
     return res.rows
 
 
@@ -390,25 +390,25 @@ def paged_incremental_scoring(spark: SparkSession, d: str) -> DataFrame:
 
 def _review_stream(spark, d):
     from revscore.streaming.jobs import review_stream
-    return review_stream(spark, d, glob="reviews.parquet")
+    return review_stream(spark, f"{d.rstrip('/')}/reviews.parquet")
 
 
 def streaming_review_scoring(spark: SparkSession, d: str) -> DataFrame:
     from revscore.streaming import jobs as S
     return S.streaming_review_scoring(spark, _review_stream(spark, d), _words(spark, d),
-                                      job_location(spark, "streaming_review_scoring", d))
+                                      job_location(spark, "streaming_review_scoring"))
 
 
 def streaming_product_means(spark: SparkSession, d: str) -> DataFrame:
     from revscore.streaming import jobs as S
     return S.streaming_product_means(spark, _review_stream(spark, d), _words(spark, d),
-                                     job_location(spark, "streaming_product_means", d))
+                                     job_location(spark, "streaming_product_means"))
 
 
 def streaming_monthly_sentiment(spark: SparkSession, d: str) -> DataFrame:
     from revscore.streaming import jobs as S
     return S.streaming_monthly_sentiment(spark, _review_stream(spark, d), _words(spark, d),
-                                         job_location(spark, "streaming_monthly_sentiment", d))
+                                         job_location(spark, "streaming_monthly_sentiment"))
 
 
 def reviews_by_product_chunks(spark: SparkSession, d: str) -> DataFrame:

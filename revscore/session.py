@@ -7,11 +7,8 @@ without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import hashlib
-import pathlib
 import tempfile
 import uuid
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,28 +37,9 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/revscore-tables"
 
 
-@lru_cache(maxsize=1)
-def code_digest() -> str:
-    """Digest of this package's source, so outputs of changed code never mix."""
-    h = hashlib.sha1()
-    root = pathlib.Path(__file__).resolve().parent
-    for f in sorted(root.rglob("*.py")):
-        h.update(f.read_bytes())
-    return h.hexdigest()[:10]
-
-
-def job_location(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable output folder for ``job`` over the given inputs and this code.
-
-    The same job over the same inputs maps to the same folder, so a restart
-    finds the work of the earlier attempt.
-    """
-    digest = hashlib.sha1("\0".join((code_digest(),) + inputs).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/{job}/{digest}"
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
+def job_location(spark: SparkSession, job: str) -> str:
+    """A new output folder for one run of ``job``."""
+    return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

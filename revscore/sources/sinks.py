@@ -1,116 +1,32 @@
-"""Writing results so that restarts neither lose nor repeat rows.
+"""Writing results as ordinary tables that any reader can open.
 
-A :class:`CommitLog` is a folder of parts. Each part is written whole by one
-Spark job into a fresh sub-folder and only then recorded by a small commit
-marker. Readers see committed parts only, so a job that dies mid-write leaves
-nothing visible, and writing a part whose key is already committed is a
-no-op, so a re-run after a failure never duplicates rows. Nothing is ever
-deleted: an overwrite is a new part that hides the earlier ones.
+A job writes each table, or each part of a table, with one Spark write.
+Spark marks a finished write with a ``_SUCCESS`` file. When a job is started
+again with the same output folder, finished writes are read back and the rest
+is done; so a restart neither loses nor repeats rows. A part is a partition
+folder such as ``page=12``, and plain ``spark.read`` finds all parts.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
-class CommitLog:
-    """A table made of committed parts under ``root``.
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` to ``path`` unless that was finished before, and return what is stored.
 
-    Parts are identified by a key (a page number, a batch id, a year...).
-    ``mode="overwrite"`` parts hide every earlier part when reading.
+    Give a new folder for new input. Files of an attempt that failed stay in
+    Spark's temporary folder there, which readers skip.
     """
-
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.fmt = fmt
-
-    def _marker_dir(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self) -> list[tuple[str, str, str]]:
-        """``(key, mode, folder)`` of every committed part, in commit order."""
-        fs, p = _fs(self.spark, self._marker_dir())
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith(".") or name.startswith("_"):
-                continue
-            seq, key = name.split(".", 1)
-            stream = fs.open(st.getPath())
-            try:
-                body = stream.readUTF()
-            finally:
-                stream.close()
-            mode, folder = body.split("\n", 1)
-            out.append((int(seq), key, mode, folder))
-        out.sort()
-        return [(k, m, f) for _, k, m, f in out]
-
-    def keys(self) -> list[str]:
-        return [k for k, _, _ in self.commits()]
-
-    def has(self, key: str) -> bool:
-        return key in self.keys()
-
-    def write(self, df: DataFrame, key: str, mode: str = "append", **options: str) -> bool:
-        """Write ``df`` as part ``key`` unless that key is committed; True if written."""
-        commits = self.commits()
-        if any(k == key for k, _, _ in commits):
-            return False
-        folder = f"{self.root}/data/{_safe(key)}-{uuid.uuid4().hex[:12]}"
-        df.write.format(self.fmt).options(**options).mode("errorifexists").save(folder)
-        seq = len(commits)
-        fs, p = _fs(self.spark, f"{self._marker_dir()}/{seq:09d}.{_safe(key)}")
-        out = fs.create(p, False)
-        try:
-            out.writeUTF(f"{mode}\n{folder}")
-        finally:
-            out.close()
-        return True
-
-    def folders(self, keys: list[str] | None = None) -> list[str]:
-        visible: list[tuple[str, str]] = []
-        for k, mode, folder in self.commits():
-            if mode == "overwrite":
-                visible = []
-            visible.append((k, folder))
-        return [f for k, f in visible if keys is None or k in keys]
-
-    def read(self, schema: T.StructType | None = None, keys: list[str] | None = None) -> DataFrame:
-        """Rows of the visible committed parts (an empty frame needs ``schema``)."""
-        folders = self.folders(keys)
-        r = self.spark.read.format(self.fmt)
-        if schema is not None:
-            r = r.schema(schema)
-        if not folders:
-            if schema is None:
-                raise FileNotFoundError(f"no committed part under {self.root}")
-            return self.spark.createDataFrame([], schema)
-        return r.load(folders)
-
-
-def _safe(key: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "-_=" else "_" for ch in key)
-
-
-def write_table(spark: SparkSession, df: DataFrame, root: str, key: str = "full",
-                mode: str = "overwrite", fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` as one committed part of ``root`` and return the table as stored."""
-    log = CommitLog(spark, root, fmt)
-    log.write(df, key, mode)
-    return log.read(df.schema)
+    if not is_written(df.sparkSession, path):
+        df.write.format(fmt).mode("append").save(path)
+    return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",

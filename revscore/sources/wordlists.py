@@ -78,8 +78,8 @@ def parse_valence_lines(lines: DataFrame) -> DataFrame:
     """``token<TAB>valence[<TAB>...]`` lines, with an ``ok`` flag per line."""
     body = _strip_cr(F.col("line"))
     fields = F.split(body, "\t")
-    val_txt = F.btrim(F.element_at(fields, 2), F.lit(" "))
-    token = F.element_at(fields, 1)
+    val_txt = F.btrim(F.get(fields, F.lit(1)), F.lit(" "))
+    token = F.get(fields, F.lit(0))
     ok = (F.instr(body, "\t") > 0) & (token != "") & F.coalesce(val_txt.rlike(_DECIMAL), F.lit(False))
     return _keyed(lines, token, {"valence": F.when(ok, val_txt.try_cast("double"))}, ok)
 
@@ -88,9 +88,9 @@ def parse_modifier_lines(lines: DataFrame) -> DataFrame:
     """``token<TAB>+`` (booster) or any other second field (dampener)."""
     body = _strip_cr(F.col("line"))
     fields = F.split(body, "\t")
-    token = F.element_at(fields, 1)
+    token = F.get(fields, F.lit(0))
     ok = (F.instr(body, "\t") > 0) & (token != "")
-    scalar = F.when(F.element_at(fields, 2) == "+", F.lit(BOOSTER_SCALAR)).otherwise(
+    scalar = F.when(F.get(fields, F.lit(1)) == "+", F.lit(BOOSTER_SCALAR)).otherwise(
         F.lit(-BOOSTER_SCALAR)
     )
     return _keyed(lines, token, {"scalar": scalar}, ok)
@@ -100,9 +100,9 @@ def parse_slang_lines(lines: DataFrame) -> DataFrame:
     """``token;expansion[;...]`` lines."""
     body = _strip_cr(F.col("line"))
     fields = F.split(body, ";")
-    token = F.element_at(fields, 1)
+    token = F.get(fields, F.lit(0))
     ok = (F.instr(body, ";") > 0) & (token != "")
-    return _keyed(lines, token, {"expansion": F.element_at(fields, 2)}, ok)
+    return _keyed(lines, token, {"expansion": F.get(fields, F.lit(1))}, ok)
 
 
 def parse_negation_lines(lines: DataFrame) -> DataFrame:

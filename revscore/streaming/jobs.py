@@ -1,11 +1,10 @@
 """Structured Streaming jobs over a growing folder of review files.
 
 The scorer uses sentence windows, which streaming plans cannot run, so each
-micro-batch is scored as a static DataFrame inside ``foreachBatch``. Output
-and state are :class:`~revscore.sources.sinks.CommitLog` parts keyed by the
-batch id: a batch replayed after a restart finds its key committed and
-writes nothing, so the sink neither loses nor repeats a review. The word
-lists are parsed once per run, outside the batches.
+micro-batch is scored inside ``foreachBatch`` and becomes one partition of the
+scored table; a batch replayed after a restart is not written again. Running
+means and monthly figures are Spark's own streaming aggregations over that
+table, with Spark's state store and watermark.
 """
 
 from __future__ import annotations
@@ -14,138 +13,102 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revscore.operators import products as P
+from revscore.functions.review import utc_date
 from revscore.operators.scoring import score_reviews
 from revscore.sources.reviews import REVIEW_TABLE_SCHEMA
-from revscore.sources.sinks import CommitLog
+from revscore.sources.sinks import write_once
 from revscore.sources.wordlists import WordLists
 
-SCORED_SCHEMA = T.StructType(list(REVIEW_TABLE_SCHEMA.fields)
-                             + [T.StructField("polarity", T.DoubleType())])
+SCORED_SCHEMA = T.StructType([*REVIEW_TABLE_SCHEMA.fields, T.StructField("polarity", T.DoubleType())])
 
-MEANS_SCHEMA = T.StructType([
-    T.StructField("asin", T.StringType()), T.StructField("score_sum", T.DoubleType()),
-    T.StructField("score_count", T.LongType()), T.StructField("polarity_avg", T.DoubleType())])
 
-MONTH_SCHEMA = T.StructType([
-    T.StructField("asin", T.StringType()), T.StructField("month", T.DateType()),
-    T.StructField("n", T.LongType()), T.StructField("stars_sum", T.DoubleType()),
-    T.StructField("n_stars", T.LongType()), T.StructField("score_sum", T.DoubleType()),
-    T.StructField("n_scored", T.LongType())])
-
-
-def review_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                  files_per_batch: int | None = None) -> DataFrame:
-    """New review files under ``source_dir`` as a stream, with the declared schema."""
-    r = (spark.readStream.format("parquet").schema(REVIEW_TABLE_SCHEMA)
-         .option("pathGlobFilter", glob))
+def review_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """New review files at ``source``, a folder or a single file, with the declared schema."""
+    r = spark.readStream.schema(REVIEW_TABLE_SCHEMA)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.load(source_dir)
+    return r.parquet(f"{source[:-1]}[{source[-1]}]")  # as a pattern, a file may be named too
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint))
-    q = q.trigger(availableNow=True) if available_now else q
-    running = q.start()
+def _run(stream: DataFrame, path: str, rows=lambda batch: batch, mode: str = "append",
+         available_now: bool = True) -> None:
+    """Write ``rows(batch)`` of each micro-batch to its partition of ``path``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_once(rows(batch), f"{path}/batch={batch_id}")
+
+    q = (stream.writeStream.foreachBatch(handle).outputMode(mode)
+         .option("checkpointLocation", f"{path}-checkpoint"))
     if available_now:
-        running.awaitTermination()
-    return running
+        q.trigger(availableNow=True).start().awaitTermination()
+    else:
+        q.start()
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    batches = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    return spark.read.schema(batches).parquet(path)
+
+
+def _scored_stream(spark: SparkSession, stream: DataFrame, words: WordLists, out_root: str,
+                   available_now: bool) -> DataFrame:
+    """Score the stream into ``<out_root>/scored`` and follow that table as a stream."""
+    _run(stream, f"{out_root}/scored", lambda batch: score_reviews(batch, words),
+         available_now=available_now)
+    return (spark.readStream.schema(SCORED_SCHEMA).option("recursiveFileLookup", "true")
+            .parquet(f"{out_root}/scored"))
 
 
 def streaming_review_scoring(spark: SparkSession, stream: DataFrame, words: WordLists,
                              out_root: str, available_now: bool = True) -> DataFrame:
     """Score each arriving batch and append it, with polarity, to ``<out_root>/scored``.
 
-    Returns the sink read as a table; late rows are scored like any other.
+    Returns the table; late rows are scored like any other.
     """
-    sink = CommitLog(spark, f"{out_root}/scored")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:012d}"
-        if not sink.has(key):
-            sink.write(score_reviews(batch, words), key)
-
-    _run(stream, handle, f"{out_root}/_checkpoint", available_now)
-    return sink.read(SCORED_SCHEMA)
+    _run(stream, f"{out_root}/scored", lambda batch: score_reviews(batch, words),
+         available_now=available_now)
+    return _stored(spark, f"{out_root}/scored", SCORED_SCHEMA).drop("batch")
 
 
 def streaming_product_means(spark: SparkSession, stream: DataFrame, words: WordLists,
                             out_root: str, available_now: bool = True) -> DataFrame:
     """Keep per-product (sum, count, mean) of polarity up to date batch by batch.
 
-    After each batch the full state is committed under the batch id and the
-    products the batch changed are appended to ``<out_root>/updates``.
-    Returns the latest state.
+    Each batch adds the products it changed to ``<out_root>/means``. Returns
+    the latest row of every product.
     """
-    state = CommitLog(spark, f"{out_root}/state")
-    updates = CommitLog(spark, f"{out_root}/updates")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:012d}"
-        if state.has(key):
-            return
-        scored = score_reviews(batch, words).select("asin", "polarity")
-        inc = P.mean_by_product(scored).select("asin", "score_sum", "score_count")
-        inc = inc.persist()
-        merged = P.merge_state(state.read(MEANS_SCHEMA), inc)
-        changed = merged.join(inc.select("asin"), "asin", "left_semi")
-        updates.write(changed.select(*MEANS_SCHEMA.fieldNames()), key)
-        state.write(merged.select(*MEANS_SCHEMA.fieldNames()), key, mode="overwrite")
-        inc.unpersist()
-
-    _run(stream, handle, f"{out_root}/_checkpoint", available_now)
-    return state.read(MEANS_SCHEMA)
+    scored = _scored_stream(spark, stream, words, out_root, available_now)
+    means = (scored.where("asin is not null and polarity is not null").groupBy("asin")
+             .agg(F.sum("polarity").alias("score_sum"), F.count("*").alias("score_count"))
+             .withColumn("polarity_avg", F.col("score_sum") / F.col("score_count")))
+    _run(means, f"{out_root}/means", mode="update", available_now=available_now)
+    latest = F.max_by(F.struct("score_sum", "score_count", "polarity_avg"), "batch").alias("latest")
+    return (_stored(spark, f"{out_root}/means", means.schema).groupBy("asin").agg(latest)
+            .select("asin", "latest.*"))
 
 
 def streaming_monthly_sentiment(spark: SparkSession, stream: DataFrame, words: WordLists,
-                                out_root: str, delay_seconds: int = 31 * 86_400,
+                                out_root: str, delay: str = "401 days",
                                 available_now: bool = True) -> DataFrame:
     """Monthly per-product sentiment over event time, closing months behind a watermark.
 
-    The watermark is the latest ``review_time`` seen minus ``delay_seconds``.
-    A month is closed, and appended to ``<out_root>/closed``, once its last
-    instant is behind the watermark. Reviews of a closed month that arrive
-    later still are counted in a revision row of that month. Open months stay
-    in the committed state. Returns ``asin, month, n, mean_stars, n_scored,
-    mean_polarity`` for every closed month.
+    Days are summed per product and written to ``<out_root>/days`` once the
+    watermark, the latest review time less ``delay``, has passed them. Reviews
+    later than ``delay`` are not counted. Returns ``asin, month, n,
+    mean_stars, n_scored, mean_polarity`` for every month (UTC) that lies
+    wholly behind the watermark.
     """
-    state = CommitLog(spark, f"{out_root}/open")
-    closed = CommitLog(spark, f"{out_root}/closed")
-    marks = CommitLog(spark, f"{out_root}/watermark")
-    mark_schema = T.StructType([T.StructField("max_time", T.LongType())])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:012d}"
-        if state.has(key):
-            return
-        scored = score_reviews(batch, words).filter(
-            F.col("asin").isNotNull() & F.col("review_time").isNotNull())
-        month = F.trunc(F.to_date(F.timestamp_seconds("review_time")), "month")
-        inc = scored.groupBy("asin", month.alias("month")).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("overall").alias("stars_sum"),
-            F.count("overall").alias("n_stars"), F.sum("polarity").alias("score_sum"),
-            F.count("polarity").alias("n_scored"))
-        prev_max = marks.read(mark_schema).agg(F.max("max_time")).first()[0]
-        batch_max = scored.agg(F.max("review_time")).first()[0]
-        top = max(x for x in (prev_max, batch_max, 0) if x is not None)
-        both = state.read(MONTH_SCHEMA).unionByName(inc.select(*MONTH_SCHEMA.fieldNames()))
-        agg = both.groupBy("asin", "month").agg(*[F.sum(c).alias(c) for c in
-                                                  ("n", "stars_sum", "n_stars", "score_sum",
-                                                   "n_scored")])
-        agg = agg.persist()
-        month_end = F.unix_timestamp(F.add_months(F.col("month"), 1).cast("timestamp"))
-        is_closed = month_end <= F.lit(top - delay_seconds)
-        closed.write(agg.filter(is_closed).select(*MONTH_SCHEMA.fieldNames()), key)
-        marks.write(spark.createDataFrame([(int(top),)], mark_schema), key)
-        state.write(agg.filter(~is_closed).select(*MONTH_SCHEMA.fieldNames()), key,
-                    mode="overwrite")
-        agg.unpersist()
-
-    _run(stream, handle, f"{out_root}/_checkpoint", available_now)
-    rows = closed.read(MONTH_SCHEMA).groupBy("asin", "month").agg(
-        *[F.sum(c).alias(c) for c in ("n", "stars_sum", "n_stars", "score_sum", "n_scored")])
-    return rows.select("asin", "month", F.col("n").cast("bigint").alias("n"),
-                       (F.col("stars_sum") / F.col("n_stars")).alias("mean_stars"),
-                       F.col("n_scored").cast("bigint").alias("n_scored"),
-                       (F.col("score_sum") / F.col("n_scored")).alias("mean_polarity"))
+    scored = _scored_stream(spark, stream, words, out_root, available_now)
+    days = (scored.where("asin is not null").withColumn("at", F.timestamp_seconds("review_time"))
+            .withWatermark("at", delay).groupBy("asin", F.window("at", "1 day").alias("day"))
+            .agg(F.count("*").alias("n"), F.sum("overall").alias("stars"),
+                 F.count("overall").alias("n_stars"), F.sum("polarity").alias("score"),
+                 F.count("polarity").alias("n_scored"))
+            .withColumn("day", utc_date(F.unix_timestamp("day.start"))))
+    _run(days, f"{out_root}/days", available_now=available_now)
+    closed = _stored(spark, f"{out_root}/days", days.schema).withColumn("month", F.trunc("day", "month"))
+    last = closed.agg(F.trunc(F.date_add(F.max("day"), 1), "month").alias("open_month"))
+    return (closed.join(F.broadcast(last), F.col("month") < F.col("open_month"))
+            .groupBy("asin", "month").agg(
+                F.sum("n").alias("n"), (F.sum("stars") / F.sum("n_stars")).alias("mean_stars"),
+                F.sum("n_scored").alias("n_scored"),
+                (F.sum("score") / F.sum("n_scored")).alias("mean_polarity")))

@@ -1,4 +1,4 @@
-"""Jobs write committed parts: a second run re-uses them and returns the same rows."""
+"""Jobs write ordinary tables: a new run sees new input, a restarted one repeats nothing."""
 
 import tempfile
 
@@ -9,18 +9,38 @@ from revscore import catalog
 from revscore.operators.products import product_scores
 from revscore.operators.scoring import score_reviews
 from revscore.plans import jobs
-from revscore.sources.sinks import CommitLog
 
 
-def test_commit_log_skips_committed_keys(spark):
-    root = tempfile.mkdtemp(prefix="revscore-log-")
-    log = CommitLog(spark, root)
-    df = spark.range(5)
-    assert log.write(df, "a") and not log.write(df, "a")
-    log.write(spark.range(3), "b")
-    assert log.read().count() == 8
-    log.write(spark.range(2), "c", mode="overwrite")
-    assert log.read().count() == 2
+def test_new_input_and_repeated_batches(spark, sf0001):
+    """Scores follow the input of each run, and a repeated batch adds no rows."""
+    words = catalog.word_lists(spark, sf0001)
+    reviews = catalog.table(spark, sf0001, "reviews")
+    target = tempfile.mkdtemp(prefix="revscore-new-") + "/scored"
+    assert jobs.write_scored_reviews(spark, reviews, words, target).count() == reviews.count()
+    fewer = reviews.where("id % 2 = 0")
+    assert jobs.write_scored_reviews(spark, fewer, words, target, "overwrite").count() == fewer.count()
+    parts = tempfile.mkdtemp(prefix="revscore-new-") + "/parts"
+    for batch in ("2016.01 a", "2016.01 a", "2016/02"):
+        rows = jobs.write_scored_reviews(spark, fewer, words, parts, batch=batch)
+    assert rows.count() == 2 * fewer.count()
+    assert spark.read.parquet(parts).select("batch").distinct().count() == 2
+
+
+def test_queries_follow_a_changed_table(spark, sf0001):
+    import os
+
+    from revscore.plans import folder_queries as Q
+    data = tempfile.mkdtemp(prefix="revscore-data-")
+    for name in os.listdir(sf0001):
+        if name != "reviews.parquet":
+            os.symlink(f"{sf0001}/{name}", f"{data}/{name}")
+    reviews = catalog.table(spark, sf0001, "reviews")
+    reviews.repartition(3).write.parquet(f"{data}/reviews.parquet")
+    for query in (Q.write_scored_reviews, Q.streaming_review_scoring):
+        assert query(spark, data).count() == reviews.count()
+    reviews.where("id % 2 = 0").write.mode("overwrite").parquet(f"{data}/reviews.parquet")
+    for query in (Q.write_scored_reviews, Q.streaming_review_scoring):
+        assert query(spark, data).count() == reviews.where("id % 2 = 0").count()
 
 
 def test_table_job_restart_gives_same_tables(spark, sf001):
@@ -31,7 +51,7 @@ def test_table_job_restart_gives_same_tables(spark, sf001):
     second = jobs.table_scoring_job(spark, reviews, products, words, out)
     a = [tuple(r) for r in first.rows.collect()]
     assert a == [tuple(r) for r in second.rows.collect()]
-    stored = CommitLog(spark, first.tables["scored_reviews"]).read()
+    stored = spark.read.parquet(first.tables["scored_reviews"])
     assert stored.count() == reviews.count() == stored.select("id").distinct().count()
     want = product_scores(score_reviews(reviews, words), products).collect()
     assert [r.id for r in want] == [r[0] for r in a]

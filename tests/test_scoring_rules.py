@@ -106,3 +106,33 @@ def test_no_python_and_no_token_shuffle(spark, small_words):
     # sentence rows, keyed by (id, field, ...), never are.
     assert len(re.findall(r"Exchange hashpartitioning\(id#\d+L, \d+\)", plan)) <= 2
     assert not re.findall(r"Exchange hashpartitioning\(id#\d+L, field", plan)
+
+
+def test_very_long_chains_do_not_overflow(spark):
+    """Texts made up of thousands of joined parts, which a recursing pattern cannot take."""
+    from revscore.functions import review, text
+    rows = spark.createDataFrame([("ha-" * 6700 + "ha",), ("a." * 10000 + "com",), ("ha-" * 6700 + "it's",),
+                                  ("a--b's",), ("www.shop-1.co.uk:80/x y",), ("a..com",)], "t string")
+    got = rows.select(text.word_tokens(F.col("t")).alias("k"), review.is_url(F.col("t")).alias("u"),
+                      F.size(F.regexp_extract_all("t", F.lit(text.TOKEN_PATTERN), 0))).collect()
+    assert [r.u for r in got] == [False, True, False, False, True, False]
+    assert len(got[0].k) == 1 and got[2].k[1] == "'s" and got[3].k == ["a", "-", "-", "b", "'s"]
+
+
+def test_months_and_years_are_utc_in_any_time_zone(spark):
+    from revscore.functions.review import utc_date
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = spark.createDataFrame([(1451606400,), (1451606399,), (-1,)], "s int")
+        days = [str(r[0]) for r in rows.select(utc_date("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == ["2016-01-01", "2015-12-31", "1969-12-31"]
+
+
+def test_word_lists_with_short_lines_parse_whole(spark):
+    from revscore.sources import wordlists as W
+    lines = spark.createDataFrame([(1, "no separator"), (2, ""), (3, "very\t+")], "line_no long, line string")
+    assert [r.ok for r in W.parse_modifier_lines(lines).orderBy("line_no").collect()] == [False, False, True]
+    assert not any(r.ok for r in W.parse_slang_lines(lines).collect())
