@@ -17,7 +17,6 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"),
                                                 F.least("a", "b").alias("b")).distinct())
-    before = None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select(
@@ -29,9 +28,11 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(small.where("b != least").select(F.col("b").alias("a"),
                                                         F.col("least").alias("b"))
                        .union(small.select("a", "least")).distinct())
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")
+                            ).union(edges.select("b", F.lit(0), F.lit(1)))
+        unsettled = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")
+                                             ).where("below + above > 1")
+        if unsettled.isEmpty():  # every node is a root or hangs on a single root
             roots = edges.select("b").distinct().select(F.col("b").alias("node"),
                                                         F.col("b").alias("root"))
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
-        before = state

@@ -3,8 +3,10 @@
 Texts are compared by edit similarity over words: 1 - edits / words of the
 longer text. For each of several hash functions the smallest few five-word
 shingles are taken, labelled by occurrence, and put back into text order.
-Texts with such a sketch in common are candidates, and an alignment within a
-band decides. Equal texts are collapsed first, so copies never multiply.
+Texts with such a sketch in common are candidates if their lengths, and the
+places of the sketch in them, differ by no more than the edits allowed. An
+alignment within a band decides. Equal texts are collapsed first, so copies
+never multiply.
 
 Within a group of candidates, texts are compared with a few pivots. Linked
 texts then form classes, and only texts still outside the pivots' classes are
@@ -29,11 +31,13 @@ from revscore.llm.word_hashes import ODD, mix, shingles, word_hashes
 SHINGLE_WORDS = 5
 SKETCHES = 32
 SMALLEST = 3
-SIMILARITY = 0.9
+SIMILARITY = 0.8
+#: Each round compares texts with so many times more pivots than the one before.
+MORE_PIVOTS = 30
 
 
-def sketch_keys(words: np.ndarray) -> np.ndarray:
-    """The Order MinHash sketches of one text, each hashed to one key."""
+def sketch_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The Order MinHash sketches of one text, each hashed to one key, and where each begins."""
     grams = shingles(words, SHINGLE_WORDS)
     order = np.argsort(grams, kind="stable")
     ranked = grams[order]
@@ -43,15 +47,17 @@ def sketch_keys(words: np.ndarray) -> np.ndarray:
         grams = grams.copy()
         grams[order] = mix(ranked + run.astype(np.uint64) * ODD)
     take, keys = min(SMALLEST, len(grams)), np.arange(SKETCHES, dtype=np.uint64)
+    places = np.zeros(SKETCHES, np.int32)
     step = max(1, 1_000_000 // len(grams))  # hash functions at a time
     for start in range(0, SKETCHES, step):
         seeds = keys[start:start + step, None]
         h = (grams ^ ODD * (seeds + np.uint64(1))) * (ODD ^ seeds << np.uint64(20))
         h = (h ^ h >> np.uint64(32)) * ODD
         least = np.sort(np.argpartition(h, take - 1, axis=1)[:, :take], axis=1)
+        places[start:start + step] = least[:, 0]
         for i in range(take):  # in text order
             keys[start:start + step] = mix((keys[start:start + step] + grams[least[:, i]]) * ODD)
-    return keys.view(np.int64)
+    return keys.view(np.int64), places
 
 
 def digest(words: np.ndarray) -> bytes | None:
@@ -64,17 +70,22 @@ def mark(digested: bytes | None) -> int | None:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """(id, digest, mark, keys) per row; no digest and no keys for a text without words."""
+    """(id, digest, mark, n_words, keys, places) per row.
+
+    A text without words has no digest and no keys.
+    """
     def make():
         def sketch(ids, column):
             words, bounds = word_hashes(texts(column))
             own = [words[a:b] for a, b in zip(bounds, bounds[1:])]
             digests = [digest(w) for w in own]
-            return (ids, digests, [mark(d) for d in digests],
-                    [sketch_keys(w) if len(w) else [] for w in own])
+            keys = [sketch_keys(w) if len(w) else ([], []) for w in own]
+            return (ids, digests, [mark(d) for d in digests], np.diff(bounds),
+                    [k for k, _ in keys], [p for _, p in keys])
         return sketch
 
-    return map_columns(docs, "id long, digest binary, mark long, keys array<long>", make)
+    return map_columns(docs, "id long, digest binary, mark long, n_words long, keys array<long>, "
+                       "places array<int>", make)
 
 
 def words_of(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -162,31 +173,39 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = stored(sketches(docs))
     keys = (rows.where("digest is not null").dropDuplicates(["digest"])
-            .select("digest", "mark", F.explode("keys").alias("key")))
+            .select("digest", "mark", "n_words", F.posexplode("keys").alias("i", "key"), "places")
+            .withColumn("begins", F.expr("places[i]")).drop("i", "places"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(keys.join(shared, "key", "left_semi").select(
-        "key", "digest", "mark", F.col("digest").alias("root")))
+    members = stored(keys.join(shared, "key", "left_semi").withColumn("root", F.col("digest")))
     words = stored(words_of(docs, build_bitmap(members, "mark")))
+    most = F.greatest("m.n_words", "p.n_words") * (1 - similarity) + 1e-9
+    alike = ((F.abs(F.col("m.n_words") - F.col("p.n_words")) <= most)
+             & (F.abs(F.col("m.begins") - F.col("p.begins")) <= most))
 
     links, classes, pivots = None, None, 1
     while True:
         place = F.row_number().over(Window.partitionBy("key").orderBy("digest"))
-        first = members.withColumn("place", place).where(F.col("place") <= pivots)
+        first = members.withColumn("place", place).where(F.col("place") <= pivots).drop("place")
+        same_key = (F.col("m.key") == F.col("p.key")) & (F.col("m.root") != F.col("p.root"))
         pairs = stored(
-            members.alias("m").join(first.alias("p"), "key").where("m.root != p.root")
+            members.alias("m").join(first.alias("p"), same_key & alike)
             .select(F.least("m.digest", "p.digest").alias("a"),
                     F.greatest("m.digest", "p.digest").alias("b")).distinct())
-        if pairs.isEmpty():
-            break
-        found = stored(linked(pairs, words, similarity))
-        links = found if links is None else links.union(found)
-        classes = components(links)
-        members = (members.join(first.select("key", "digest"), ["key", "digest"], "left_anti")
-                   .drop("root").join(classes.withColumnRenamed("node", "digest"), "digest", "left")
-                   .withColumn("root", F.coalesce("root", "digest")))
+        if not pairs.isEmpty():
+            found = stored(linked(pairs, words, similarity))
+            if not found.isEmpty():
+                links = found if links is None else links.union(found)
+                classes = components(links)
+        members = members.join(first.select("key", "digest"), ["key", "digest"], "left_anti")
+        if classes is not None:
+            members = (members.drop("root")
+                       .join(classes.withColumnRenamed("node", "digest"), "digest", "left")
+                       .withColumn("root", F.coalesce("root", "digest")))
         mixed = members.groupBy("key").agg((F.min("root") != F.max("root")).alias("mixed"))
         members = stored(members.join(mixed.where("mixed"), "key", "left_semi"))
-        pivots *= 8
+        if members.isEmpty():
+            break
+        pivots *= MORE_PIVOTS
 
     rows = rows.select("id", "digest")
     if classes is not None:

@@ -58,7 +58,7 @@ def test_classes_equal_brute_force(documents):
     for i in range(len(texts)):
         for j in range(i):
             longest = max(len(split[i]), len(split[j]))
-            if split[i] and split[j] and edit_distance(split[i], split[j]) <= 0.1 * longest:
+            if split[i] and split[j] and edit_distance(split[i], split[j]) <= 0.2 * longest:
                 a, b = sorted((parent[i], parent[j]))
                 parent = [a if p == b else p for p in parent]
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(parent))
