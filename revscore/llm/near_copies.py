@@ -8,11 +8,12 @@ places of the sketch in them, differ by no more than the edits allowed. An
 alignment within a band decides. Equal texts are collapsed first, so copies
 never multiply.
 
-Within a group of candidates, texts are compared with a few pivots. Linked
-texts then form classes, and only texts still outside the pivots' classes are
-compared with further pivots, until each group is a single class or every
-pair in it was tested or lies within a class. So a large group of copies
-costs a few comparisons per text, and no link is skipped.
+Each group of candidates is first compared with one of its texts, which links
+most copies. Where a group still holds several classes, the rest is compared
+in blocks of bounded size: only pairs of texts from different classes whose
+words can be turned into each other by the edits allowed leave a block. So a
+large group of copies costs a few comparisons per text, and a passage that many
+texts share does not make a row for each pair of them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscore.llm.batches import map_columns, stored, texts
@@ -32,8 +33,10 @@ SHINGLE_WORDS = 5
 SKETCHES = 32
 SMALLEST = 3
 SIMILARITY = 0.8
-#: Each round compares texts with so many times more pivots than the one before.
-MORE_PIVOTS = 30
+#: Texts of a group that are compared at a time, about.
+BLOCK_TEXTS = 500
+#: Cells in which the words of a text are counted.
+CELLS = 64
 
 
 def sketch_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +72,14 @@ def mark(digested: bytes | None) -> int | None:
     return int.from_bytes(digested[:8], "little", signed=True) if digested else None
 
 
+def cell_counts(words: np.ndarray) -> bytes:
+    """How many words fall into each cell, up to 255. An edit changes at most two counts by one."""
+    return np.minimum(np.bincount(words >> np.uint64(58), minlength=CELLS), 255).astype(
+        np.uint8).tobytes()
+
+
 def sketches(docs: DataFrame) -> DataFrame:
-    """(id, digest, mark, n_words, keys, places) per row.
+    """(id, digest, mark, n_words, cells, keys, places) per row.
 
     A text without words has no digest and no keys.
     """
@@ -81,11 +90,12 @@ def sketches(docs: DataFrame) -> DataFrame:
             digests = [digest(w) for w in own]
             keys = [sketch_keys(w) if len(w) else ([], []) for w in own]
             return (ids, digests, [mark(d) for d in digests], np.diff(bounds),
+                    [cell_counts(w) for w in own],
                     [k for k, _ in keys], [p for _, p in keys])
         return sketch
 
-    return map_columns(docs, "id long, digest binary, mark long, n_words long, keys array<long>, "
-                       "places array<int>", make)
+    return map_columns(docs, "id long, digest binary, mark long, n_words long, cells binary, "
+                       "keys array<long>, places array<int>", make)
 
 
 def words_of(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -161,6 +171,47 @@ def linked(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     return map_columns(sides.select("a", "b", "of_a", "of_b"), "a binary, b binary", make)
 
 
+def pairs_in_groups(members: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of digests that share a key, differ in root and may be alike.
+
+    ``members`` has (key, digest, root, n_words, begins, cells). Groups are cut
+    into blocks, and every two blocks of a group meet in a row of their own.
+    """
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("n_blocks"))
+    blocks = (members.join(sizes, "key")
+              .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("n_blocks")))
+              .groupBy("key", "n_blocks", "block")
+              .agg(F.collect_list(F.struct("digest", F.xxhash64("root").alias("root"), "n_words",
+                                           "begins", "cells")).alias("texts")))
+    left = blocks.select("key", F.col("block").alias("i"), F.col("texts").alias("first"),
+                         F.explode(F.sequence("block", F.col("n_blocks") - 1)).alias("j"))
+    right = blocks.select("key", F.col("block").alias("j"), F.col("texts").alias("second"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("i"))
+
+    def make():
+        def columns(block):
+            rows = block.values
+            cells = np.frombuffer(b"".join(rows.field("cells").to_pylist()), np.uint8)
+            return (rows.field("digest").to_pylist(), cells.reshape(-1, CELLS).astype(np.int16),
+                    *(rows.field(name).to_numpy() for name in ("root", "n_words", "begins")))
+
+        def compare(firsts, seconds):
+            found = []
+            for first, second in zip(firsts, seconds):
+                digests, cells, roots, lengths, begins = columns(second)
+                for digest_, cells_, root, length, begin in zip(*columns(first)):
+                    most = np.maximum(lengths, length) * (1 - similarity) + 1e-9
+                    near = np.flatnonzero((roots != root) & (abs(lengths - length) <= most)
+                                          & (abs(begins - begin) <= most))
+                    moved = np.abs(cells[near] - cells_).sum(axis=1)
+                    found += [(digest_, digests[k]) for k in near[moved <= 2 * most[near]]]
+            return [min(p) for p in found], [max(p) for p in found]
+        return compare
+
+    return map_columns(left.join(right, ["key", "i", "j"]).select("first", "second"),
+                       "a binary, b binary", make).distinct()
+
+
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       similarity: float = SIMILARITY) -> DataFrame:
     """(id, class_id): documents that copies and near-copies connect share a class.
@@ -176,41 +227,31 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .select("digest", "mark", "n_words", F.posexplode("keys").alias("i", "key"), "places")
             .withColumn("begins", F.expr("places[i]")).drop("i", "places"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(keys.join(shared, "key", "left_semi").withColumn("root", F.col("digest")))
+    members = stored(keys.join(shared, "key", "left_semi"))
     words = stored(words_of(docs, build_bitmap(members, "mark")))
     most = F.greatest("m.n_words", "p.n_words") * (1 - similarity) + 1e-9
     alike = ((F.abs(F.col("m.n_words") - F.col("p.n_words")) <= most)
              & (F.abs(F.col("m.begins") - F.col("p.begins")) <= most))
 
-    links, classes, pivots = None, None, 1
-    while True:
-        place = F.row_number().over(Window.partitionBy("key").orderBy("digest"))
-        first = members.withColumn("place", place).where(F.col("place") <= pivots).drop("place")
-        same_key = (F.col("m.key") == F.col("p.key")) & (F.col("m.root") != F.col("p.root"))
-        pairs = stored(
-            members.alias("m").join(first.alias("p"), same_key & alike)
-            .select(F.least("m.digest", "p.digest").alias("a"),
-                    F.greatest("m.digest", "p.digest").alias("b")).distinct())
-        if not pairs.isEmpty():
-            found = stored(linked(pairs, words, similarity))
-            if not found.isEmpty():
-                links = found if links is None else links.union(found)
-                classes = components(links)
-        members = members.join(first.select("key", "digest"), ["key", "digest"], "left_anti")
-        if classes is not None:
-            members = (members.drop("root")
-                       .join(classes.withColumnRenamed("node", "digest"), "digest", "left")
-                       .withColumn("root", F.coalesce("root", "digest")))
-        mixed = members.groupBy("key").agg((F.min("root") != F.max("root")).alias("mixed"))
-        members = stored(members.join(mixed.where("mixed"), "key", "left_semi"))
-        if members.isEmpty():
-            break
-        pivots *= MORE_PIVOTS
+    pivots = members.groupBy("key").agg(
+        F.min(F.struct("digest", "n_words", "begins")).alias("p")).select("key", "p.*")
+    pairs = (members.alias("m").join(pivots.alias("p"), "key")
+             .where((F.col("m.digest") != F.col("p.digest")) & alike)
+             .select(F.col("p.digest").alias("a"), F.col("m.digest").alias("b")).distinct())
+    links = stored(linked(pairs, words, similarity))
+    classes = components(links).withColumnRenamed("node", "digest")
+    members = members.join(classes, "digest", "left").withColumn(
+        "root", F.coalesce("root", "digest"))
+    mixed = members.groupBy("key").agg((F.min("root") != F.max("root")).alias("mixed"))
+    cells = rows.where("digest is not null").select("digest", "cells").dropDuplicates(["digest"])
+    rest = stored(members.join(mixed.where("mixed"), "key", "left_semi").join(cells, "digest"))
+    more = stored(linked(pairs_in_groups(rest, similarity), words, similarity))
+    if not more.isEmpty():
+        classes = components(links.union(more)).withColumnRenamed("node", "digest")
 
     rows = rows.select("id", "digest")
-    if classes is not None:
-        rows = (rows.join(classes.withColumnRenamed("node", "digest"), "digest", "left")
-                .select("id", F.coalesce("root", "digest").alias("digest")))
+    rows = rows.join(classes, "digest", "left").select(
+        "id", F.coalesce("root", "digest").alias("digest"))
     smallest = rows.where("digest is not null").groupBy("digest").agg(F.min("id").alias("class_id"))
     return rows.join(smallest, "digest", "left").select(
         F.col("id").alias(id_col),
