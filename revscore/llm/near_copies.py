@@ -9,7 +9,8 @@ alignment within a band decides. Equal texts are collapsed first, so copies
 never multiply.
 
 Each group of candidates is first compared with one of its texts, which links
-most copies. Where a group still holds several classes, the rest is compared
+most copies, then with another one, which links nearly all that the first
+missed. Where a group still holds several classes, the rest is compared
 in blocks of bounded size: only pairs of texts from different classes whose
 words can be turned into each other by the edits allowed leave a block. So a
 large group of copies costs a few comparisons per text, and a passage that many
@@ -19,8 +20,10 @@ texts share does not make a row for each pair of them.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,9 @@ SMALLEST = 3
 SIMILARITY = 0.8
 #: Texts of a group that are compared at a time, about.
 BLOCK_TEXTS = 500
+#: Texts of up to so many words are aligned together, so many pairs at a time.
+LONG_WORDS = 2000
+PAIRS_ALIGNED = 250
 #: Cells in which the words of a text are counted.
 CELLS = 64
 
@@ -153,6 +159,54 @@ def edits_within(a: list, b: list, most: int) -> bool:
     return cost <= most
 
 
+def near_pairs(first: list[np.ndarray], second: list[np.ndarray], most: np.ndarray) -> np.ndarray:
+    """``edits_within`` for many pairs of texts: shorter ones are aligned side by side."""
+    sizes = np.array([[len(a) for a in first], [len(b) for b in second]]).reshape(2, -1)
+    near, longest = np.zeros(len(most), bool), sizes.max(axis=0)
+    for i in np.flatnonzero(longest > LONG_WORDS):
+        near[i] = edits_within(first[i].tolist(), second[i].tolist(), int(most[i]))
+    order = np.argsort(longest, kind="stable")
+    order = order[(longest[order] <= LONG_WORDS) & (abs(sizes[0] - sizes[1])[order] <= most[order])]
+    for start in range(0, len(order), PAIRS_ALIGNED):
+        own = order[start:start + PAIRS_ALIGNED]
+        near[own] = align_together([first[i] for i in own], [second[i] for i in own], most[own])
+    return near
+
+
+def align_together(first: list[np.ndarray], second: list[np.ndarray], most: np.ndarray) -> np.ndarray:
+    """Align pairs of texts of similar length; one column of every table below is one pair.
+
+    Row ``band + d`` of ``cost`` is the cell ``d`` places right of the
+    diagonal, less ``d``, so that an insertion leaves the number as it is.
+    """
+    band = int(most.max())
+    width, n = 2 * band + 1, max(map(len, first))
+    a = np.zeros((n, len(first)), np.uint32)
+    b = np.zeros((max(n, *map(len, second)) + width, len(first)), np.uint32)
+    for column, (x, y) in enumerate(zip(first, second)):
+        a[:len(x), column] = x
+        b[band:band + len(y), column] = y
+    ends = np.array([len(x) for x in first])
+    shift = np.array([len(y) for y in second]) - ends
+    offset = np.arange(-band, band + 1, dtype=np.int16)[:, None]
+    cost = np.repeat(np.where(offset < 0, np.int16(20_000), np.int16(0)), len(first), axis=1)
+    near, live = (ends == 0) & (shift <= most), np.arange(len(first))
+    for row in range(n):
+        step = cost + (a[row] != b[row:row + width])
+        np.minimum(step[:-1], cost[1:] + np.int16(2), out=step[:-1])
+        cost = np.minimum.accumulate(step, axis=0)
+        done = np.flatnonzero(ends[live] == row + 1)
+        at = shift[live[done]]
+        near[live[done]] = cost[at + band, done] + at <= most[live[done]]
+        if row % 16 == 15:  # go on without pairs that are decided
+            open_ = (ends[live] > row + 1) & ((cost + offset).min(axis=0) <= most[live])
+            if open_.mean() < 0.8:
+                live, cost, a, b = live[open_], cost[:, open_], a[:, open_], b[:, open_]
+                if not len(live):
+                    break
+    return near
+
+
 def linked(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of digests whose texts are at least ``similarity`` alike."""
     sides = (pairs.join(words.select(F.col("digest").alias("a"), F.col("words").alias("of_a")), "a")
@@ -160,17 +214,41 @@ def linked(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
 
     def make():
         def align(first, second, of_a, of_b):
-            kept = []
-            for x, y in zip(of_a.to_pylist(), of_b.to_pylist()):
-                x, y = np.frombuffer(x, np.uint32).tolist(), np.frombuffer(y, np.uint32).tolist()
-                kept.append(edits_within(x, y, int((1 - similarity) * max(len(x), len(y)) + 1e-9)))
-            kept = np.array(kept)
+            of_a, of_b = ([np.frombuffer(x, np.uint32) for x in side.to_pylist()]
+                          for side in (of_a, of_b))
+            most = np.array([(1 - similarity) * max(len(x), len(y)) + 1e-9
+                             for x, y in zip(of_a, of_b)]).astype(np.int64)
+            kept = pa.array(near_pairs(of_a, of_b, most))
             return first.filter(kept), second.filter(kept)
         return align
 
     return map_columns(sides.select("a", "b", "of_a", "of_b"), "a binary, b binary", make)
 
 
+def pairs_with_pivots(members: DataFrame, pick: Callable, similarity: float) -> DataFrame:
+    """The pairs (a, b) of each text and one text of its group, if they differ in root and may be alike.
+
+    ``members`` has (key, digest, root, n_words, begins); ``pick`` is the
+    aggregate that chooses the one text.
+    """
+    pivots = members.groupBy("key").agg(
+        pick(F.struct("digest", "root", "n_words", "begins")).alias("p")).select("key", "p.*")
+    most = F.greatest("m.n_words", "p.n_words") * (1 - similarity) + 1e-9
+    alike = ((F.abs(F.col("m.n_words") - F.col("p.n_words")) <= most)
+             & (F.abs(F.col("m.begins") - F.col("p.begins")) <= most))
+    return (members.alias("m").join(pivots.alias("p"), "key")
+            .where((F.col("m.root") != F.col("p.root")) & alike)
+            .select(F.least("p.digest", "m.digest").alias("a"),
+                    F.greatest("p.digest", "m.digest").alias("b")).distinct())
+
+
+def roots(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(digest, root) of every member; one without links is its own root."""
+    found = components(links).withColumnRenamed("node", "digest")
+    return stored(members.select("digest").distinct().join(found, "digest", "left").select(
+        "digest", F.coalesce("root", "digest").alias("root")))
+
+
 def pairs_in_groups(members: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of digests that share a key, differ in root and may be alike.
 
@@ -229,25 +307,19 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(keys.join(shared, "key", "left_semi"))
     words = stored(words_of(docs, build_bitmap(members, "mark")))
-    most = F.greatest("m.n_words", "p.n_words") * (1 - similarity) + 1e-9
-    alike = ((F.abs(F.col("m.n_words") - F.col("p.n_words")) <= most)
-             & (F.abs(F.col("m.begins") - F.col("p.begins")) <= most))
-
-    pivots = members.groupBy("key").agg(
-        F.min(F.struct("digest", "n_words", "begins")).alias("p")).select("key", "p.*")
-    pairs = (members.alias("m").join(pivots.alias("p"), "key")
-             .where((F.col("m.digest") != F.col("p.digest")) & alike)
-             .select(F.col("p.digest").alias("a"), F.col("m.digest").alias("b")).distinct())
-    links = stored(linked(pairs, words, similarity))
-    classes = components(links).withColumnRenamed("node", "digest")
-    members = members.join(classes, "digest", "left").withColumn(
-        "root", F.coalesce("root", "digest"))
+    links, classes = None, members.select("digest", F.col("digest").alias("root")).distinct()
+    for pick in (F.min, F.max):
+        rooted = members.join(classes, "digest")
+        found = linked(pairs_with_pivots(rooted, pick, similarity), words, similarity)
+        links = stored(found if links is None else links.union(found))
+        classes = roots(members, links)
+    members = members.join(classes, "digest")
     mixed = members.groupBy("key").agg((F.min("root") != F.max("root")).alias("mixed"))
     cells = rows.where("digest is not null").select("digest", "cells").dropDuplicates(["digest"])
     rest = stored(members.join(mixed.where("mixed"), "key", "left_semi").join(cells, "digest"))
     more = stored(linked(pairs_in_groups(rest, similarity), words, similarity))
     if not more.isEmpty():
-        classes = components(links.union(more)).withColumnRenamed("node", "digest")
+        classes = roots(members, links.union(more))
 
     rows = rows.select("id", "digest")
     rows = rows.join(classes, "digest", "left").select(

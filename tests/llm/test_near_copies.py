@@ -1,10 +1,11 @@
 import random
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from revscore.llm.components import components
-from revscore.llm.near_copies import edits_within, near_copy_classes
+from revscore.llm.near_copies import edits_within, near_copy_classes, near_pairs
 
 
 def edit_distance(a, b):
@@ -23,6 +24,15 @@ def test_band_equals_full_alignment(a, b, most):
     assert edits_within(a, b, most) == (edit_distance(a, b) <= most)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=40), st.lists(st.integers(0, 3), max_size=40),
+                          st.integers(0, 12)), min_size=1, max_size=8))
+def test_pairs_aligned_together_equal_full_alignment(pairs):
+    first, second = ([np.array(p[i], np.uint32) for p in pairs] for i in (0, 1))
+    found = near_pairs(first, second, np.array([most for *_, most in pairs]))
+    assert found.tolist() == [edit_distance(a, b) <= most for a, b, most in pairs]
+
+
 def test_band_over_long_texts():
     rng = random.Random(1)
     a = [rng.randrange(500) for _ in range(5000)]
