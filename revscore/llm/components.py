@@ -15,8 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbour of a node, then the rest. The links of a component shrink to a
     star within a few steps, however long its chains are.
     """
-    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"),
-                                                F.least("a", "b").alias("b")).distinct())
+    edges = links.where("a != b").select("a", "b")
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select(

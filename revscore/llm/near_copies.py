@@ -8,9 +8,8 @@ places of the sketch in them, differ by no more than the edits allowed. An
 alignment within a band decides. Equal texts are collapsed first, so copies
 never multiply.
 
-Each group of candidates is first compared with one of its texts, which links
-most copies, then with another one, which links nearly all that the first
-missed. Where a group still holds several classes, the rest is compared
+Each group of candidates is first compared with two of its texts, which links
+nearly all copies. Where a group still holds several classes, the rest is compared
 in blocks of bounded size: only pairs of texts from different classes whose
 words can be turned into each other by the edits allowed leave a block. So a
 large group of copies costs a few comparisons per text, and a passage that many
@@ -20,7 +19,6 @@ texts share does not make a row for each pair of them.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -225,21 +223,20 @@ def linked(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     return map_columns(sides.select("a", "b", "of_a", "of_b"), "a binary, b binary", make)
 
 
-def pairs_with_pivots(members: DataFrame, pick: Callable, similarity: float) -> DataFrame:
-    """The pairs (a, b) of each text and one text of its group, if they differ in root and may be alike.
+def pairs_with_pivots(members: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of digests of each text and two texts of its group, if they may be alike.
 
-    ``members`` has (key, digest, root, n_words, begins); ``pick`` is the
-    aggregate that chooses the one text.
+    ``members`` has (key, digest, n_words, begins).
     """
-    pivots = members.groupBy("key").agg(
-        pick(F.struct("digest", "root", "n_words", "begins")).alias("p")).select("key", "p.*")
-    most = F.greatest("m.n_words", "p.n_words") * (1 - similarity) + 1e-9
-    alike = ((F.abs(F.col("m.n_words") - F.col("p.n_words")) <= most)
-             & (F.abs(F.col("m.begins") - F.col("p.begins")) <= most))
-    return (members.alias("m").join(pivots.alias("p"), "key")
-            .where((F.col("m.root") != F.col("p.root")) & alike)
-            .select(F.least("p.digest", "m.digest").alias("a"),
-                    F.greatest("p.digest", "m.digest").alias("b")).distinct())
+    text = F.struct("digest", "n_words", "begins")
+    pivots = members.groupBy("key").agg(F.array(F.min(text), F.max(text)).alias("pivots"))
+    most = F.greatest("n_words", "p.n_words") * (1 - similarity) + 1e-9
+    return (members.join(pivots, "key").withColumn("p", F.explode("pivots"))
+            .where((F.col("digest") != F.col("p.digest"))
+                   & (F.abs(F.col("n_words") - F.col("p.n_words")) <= most)
+                   & (F.abs(F.col("begins") - F.col("p.begins")) <= most))
+            .select(F.least("p.digest", "digest").alias("a"),
+                    F.greatest("p.digest", "digest").alias("b")).distinct())
 
 
 def roots(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -307,12 +304,8 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(keys.join(shared, "key", "left_semi"))
     words = stored(words_of(docs, build_bitmap(members, "mark")))
-    links, classes = None, members.select("digest", F.col("digest").alias("root")).distinct()
-    for pick in (F.min, F.max):
-        rooted = members.join(classes, "digest")
-        found = linked(pairs_with_pivots(rooted, pick, similarity), words, similarity)
-        links = stored(found if links is None else links.union(found))
-        classes = roots(members, links)
+    links = stored(linked(pairs_with_pivots(members, similarity), words, similarity))
+    classes = roots(members, links)
     members = members.join(classes, "digest")
     mixed = members.groupBy("key").agg((F.min("root") != F.max("root")).alias("mixed"))
     cells = rows.where("digest is not null").select("digest", "cells").dropDuplicates(["digest"])
