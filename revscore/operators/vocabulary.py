@@ -53,7 +53,7 @@ def unknown_token_frequency(tokens: DataFrame, words: WordLists, k: int = 100) -
                       "token", "n", "n_reviews")
 
 
-def learned_word_valence(reviews: DataFrame, words: WordLists, min_reviews: int = 20,
+def learned_word_valence(reviews: DataFrame, words: WordLists,
                          prior_reviews: float = 20.0) -> DataFrame:
     """A valence for each word learned from star ratings.
 
@@ -62,7 +62,8 @@ def learned_word_valence(reviews: DataFrame, words: WordLists, min_reviews: int
     full star above the mean maps to +2 on the lexicon's scale. Words are the
     distinct lower-cased letter tokens of a review's text and title; every
     word a review uses counts once for it. ``lexicon_valence`` shows the
-    lexicon's value for comparison.
+    lexicon's value for comparison. Rare words are kept: the prior pulls them
+    towards 0, and ``n_reviews`` tells how many reviews a valence rests on.
     """
     rated = reviews.filter(F.col("overall").isNotNull())
     mu = rated.agg(F.avg("overall")).first()[0] or 0.0
@@ -72,7 +73,6 @@ def learned_word_valence(reviews: DataFrame, words: WordLists, min_reviews: int
     agg = per.groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews"),
                                   F.avg("overall").alias("mean_stars"),
                                   F.sum(F.col("overall") - F.lit(float(mu))).alias("_dev"))
-    agg = agg.filter(F.col("n_reviews") >= min_reviews)
     valence = F.greatest(F.lit(-4.0), F.least(F.lit(4.0),
                                               2.0 * F.col("_dev") / (F.col("n_reviews") + prior_reviews)))
     lex = words.lexicon.select(F.col("token").alias("word"), F.col("valence").alias("lexicon_valence"))

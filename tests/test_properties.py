@@ -11,6 +11,7 @@ from revscore import catalog
 from revscore.functions import review as RF
 from revscore.operators import products as P
 from revscore.operators import reviews as R
+from revscore.operators import vocabulary as V
 from revscore.operators.scoring import score_reviews
 from revscore.sources import wordlists as WL
 
@@ -122,3 +123,11 @@ def test_reviews_by_product_lists_are_whole_and_ordered(spark, sf001):
         parts.setdefault(r.id, []).extend(x.id for x in r.reviews)
     assert whole == parts
     assert all(v == sorted(v) for v in whole.values())
+
+
+def test_valences_are_learned_for_rare_words_too(spark, sf001):
+    rows = [(5.0, "superb lamp", None), (1.0, "broken lamp", ""), (None, "unrated", "")]
+    reviews = spark.createDataFrame(rows, "overall double, review_text string, title string")
+    got = V.learned_word_valence(reviews, catalog.word_lists(spark, sf001)).collect()
+    assert {r.word: (r.n_reviews, round(r.learned_valence, 6)) for r in got} == {
+        "superb": (1, round(4 / 21, 6)), "broken": (1, round(-4 / 21, 6)), "lamp": (2, 0.0)}
