@@ -1,8 +1,9 @@
 """Near-copies by Order MinHash and banded alignment.
 
 Texts are compared by edit similarity over words: 1 - edits / words of the
-longer text. For each of several hash functions the smallest few five-word
-shingles are taken, labelled by occurrence, and put back into text order.
+longer text. For each of several hash functions the smallest few shingles are
+taken, labelled by occurrence, and put back into text order. Short texts have
+shorter shingles, as a few edits would leave none of the longer ones in common.
 Texts with such a sketch in common are candidates if their lengths, and the
 places of the sketch in them, differ by no more than the edits allowed. An
 alignment within a band decides. Equal texts are collapsed first, so copies
@@ -30,10 +31,12 @@ from revscore.llm.bitmap import build_bitmap, may_hold
 from revscore.llm.components import components
 from revscore.llm.word_hashes import ODD, mix, shingles, word_hashes
 
-SHINGLE_WORDS = 5
-SKETCHES = 32
-SMALLEST = 3
 SIMILARITY = 0.8
+#: (words of the longer text up to here, words of a shingle, shingles of a sketch). With scattered
+#: edits at ``SIMILARITY``, two texts share a given sketch in at least about one of nine cases.
+SIZES = ((9, 1, 3), (40, 2, 2), (float("inf"), 3, 2))
+#: So many sketches leave about one such pair of a hundred without a common one: (8 / 9) ** 40.
+SKETCHES = 40
 #: Texts of a group that are compared at a time, about.
 BLOCK_TEXTS = 500
 #: Texts of up to so many words are aligned together, so many pairs at a time.
@@ -43,17 +46,26 @@ PAIRS_ALIGNED = 250
 CELLS = 64
 
 
-def sketch_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sketch_keys(words: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sketches of one text in all sizes that a near-copy of it may call for."""
+    shortest, longest = (sum(n > most for most, *_ in SIZES)
+                         for n in (len(words), len(words) / similarity + 1e-9))
+    found = [sized_keys(words, *SIZES[i][1:]) for i in range(shortest, longest + 1)]
+    return np.concatenate([k for k, _ in found]), np.concatenate([p for _, p in found])
+
+
+def sized_keys(words: np.ndarray, size: int, smallest: int) -> tuple[np.ndarray, np.ndarray]:
     """The Order MinHash sketches of one text, each hashed to one key, and where each begins."""
-    grams = shingles(words, SHINGLE_WORDS)
+    grams = shingles(words, size)
     order = np.argsort(grams, kind="stable")
     ranked = grams[order]
     new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-    if not new.all():  # label repeats with their occurrence
+    if not new.all():  # label repeats with their occurrence; first ones stay as in other texts
         run = np.arange(len(grams)) - np.maximum.accumulate(np.where(new, np.arange(len(grams)), 0))
         grams = grams.copy()
-        grams[order] = mix(ranked + run.astype(np.uint64) * ODD)
-    take, keys = min(SMALLEST, len(grams)), np.arange(SKETCHES, dtype=np.uint64)
+        grams[order] = np.where(run > 0, mix(ranked + run.astype(np.uint64) * ODD), ranked)
+    take = min(smallest, len(grams))
+    keys = np.arange(SKETCHES, dtype=np.uint64) + np.uint64(SKETCHES * size)
     places = np.zeros(SKETCHES, np.int32)
     step = max(1, 1_000_000 // len(grams))  # hash functions at a time
     for start in range(0, SKETCHES, step):
@@ -82,7 +94,7 @@ def cell_counts(words: np.ndarray) -> bytes:
         np.uint8).tobytes()
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, similarity: float) -> DataFrame:
     """(id, digest, mark, n_words, cells, keys, places) per row.
 
     A text without words has no digest and no keys.
@@ -92,7 +104,7 @@ def sketches(docs: DataFrame) -> DataFrame:
             words, bounds = word_hashes(texts(column))
             own = [words[a:b] for a, b in zip(bounds, bounds[1:])]
             digests = [digest(w) for w in own]
-            keys = [sketch_keys(w) if len(w) else ([], []) for w in own]
+            keys = [sketch_keys(w, similarity) if len(w) else ([], []) for w in own]
             return (ids, digests, [mark(d) for d in digests], np.diff(bounds),
                     [cell_counts(w) for w in own],
                     [k for k, _ in keys], [p for _, p in keys])
@@ -297,7 +309,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     class is null unless another row of the class has an id.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = stored(sketches(docs))
+    rows = stored(sketches(docs, similarity))
     keys = (rows.where("digest is not null").dropDuplicates(["digest"])
             .select("digest", "mark", "n_words", F.posexplode("keys").alias("i", "key"), "places")
             .withColumn("begins", F.expr("places[i]")).drop("i", "places"))

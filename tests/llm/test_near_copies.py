@@ -74,6 +74,23 @@ def test_classes_equal_brute_force(documents):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(parent))
 
 
+def test_most_lone_pairs_at_the_least_similarity_are_found(documents):
+    rng, texts, lengths = random.Random(8), [], (5, 10, 20, 38, 45, 100, 300)
+    for n in lengths:
+        for _ in range(60):
+            words = [f"w{rng.randrange(10**9)}" for _ in range(n)]
+            texts.append(" ".join(words))
+            for place in rng.sample(range(n), n // 5):
+                words[place] = "new"
+            texts.append(" ".join(words))
+    found = {r.doc_id: r.class_id for r in near_copy_classes(documents(enumerate(texts))).collect()}
+    for i, n in enumerate(lengths):
+        pairs = range(120 * i, 120 * (i + 1), 2)
+        share = sum(found[a] == found[a + 1] for a in pairs) / len(pairs)
+        print(n, round(share, 3))
+        assert share >= 0.9, n
+
+
 def test_odd_rows(documents):
     assert near_copy_classes(documents([])).count() == 0
     rows = near_copy_classes(documents([(None, "a b"), (5, "a b"), (5, "a b"), (None, "c"),
