@@ -81,17 +81,27 @@ def reviews_by_product(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def reviews_by_product_chunks(reviews: DataFrame, products: DataFrame,
-                              id_span: int = 1_000_000) -> DataFrame:
+                              id_span: int = 1_000, most_reviews: int = 10_000) -> DataFrame:
     """Like :func:`reviews_by_product` but with bounded lists.
 
-    Reviews are chunked by id range (``id // id_span``), so a list holds at
-    most ``id_span`` reviews and no task sees a whole hot product. Rows are
+    A list holds at most ``most_reviews`` reviews (ids are unique), so no task
+    sees a whole hot product. Reviews are counted per product and range of
+    ``id_span`` ids; running sums of the counts number the chunks. Rows are
     ``id, title, description, chunk, reviews``; a product's chunks in chunk
     order concatenate to its full id-ordered list.
     """
+    id_span = min(id_span, most_reviews)
     r = reviews.filter(F.col("asin").isNotNull()).select(
-        "asin", F.floor(F.col("id") / id_span).cast("bigint").alias("chunk"),
+        "asin", F.floor(F.col("id") / id_span).cast("bigint").alias("_range"),
         F.struct("id", "reviewer_name", "review_text", "title", "overall").alias("r"))
+    counts = r.groupBy("asin", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("asin").orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    # The last range of a chunk may reach beyond the sum by all but one of its reviews.
+    chunks = counts.select(
+        F.col("asin").alias("_a"), F.col("_range").alias("_k"),
+        F.floor(before / (most_reviews - id_span + 1)).cast("bigint").alias("chunk"))
+    r = r.join(chunks, (r["asin"] == chunks["_a"]) & r["_range"].eqNullSafe(chunks["_k"]))
     nested = r.groupBy("asin", "chunk").agg(F.sort_array(F.collect_list("r")).alias("reviews"))
     prods = products.select("id", "title", "description")
     return prods.join(nested, prods["id"] == nested["asin"], "inner").select(

@@ -131,3 +131,12 @@ def test_valences_are_learned_for_rare_words_too(spark, sf001):
     got = V.learned_word_valence(reviews, catalog.word_lists(spark, sf001)).collect()
     assert {r.word: (r.n_reviews, round(r.learned_valence, 6)) for r in got} == {
         "superb": (1, round(4 / 21, 6)), "broken": (1, round(-4 / 21, 6)), "lamp": (2, 0.0)}
+
+
+def test_chunks_of_a_product_are_bounded_by_their_reviews(spark):
+    reviews = spark.range(95).selectExpr("id", "'p' asin", "'n' reviewer_name", "'t' review_text",
+                                         "'' title", "5.0 overall")
+    products = spark.createDataFrame([("p", "", "")], "id string, title string, description string")
+    rows = P.reviews_by_product_chunks(reviews, products, most_reviews=10).orderBy("chunk").collect()
+    assert max(len(r.reviews) for r in rows) <= 10
+    assert [x.id for r in rows for x in r.reviews] == list(range(95))
