@@ -84,25 +84,8 @@ def scoring_partitions(spark) -> int:
     return max(conf, 2 * spark.sparkContext.defaultParallelism)
 
 
-def hash_partitioned_on(df: DataFrame, col: str) -> bool:
-    """Whether the physical plan already hash-partitions ``df`` on ``col`` alone."""
-    try:
-        plan = df._jdf.queryExecution().executedPlan()
-        if plan.nodeName() == "AdaptiveSparkPlan":
-            plan = plan.initialPlan()
-        part = plan.outputPartitioning().toString()
-    except Exception:
-        return False
-    if not part.startswith("hashpartitioning("):
-        return False
-    exprs = part[len("hashpartitioning("):].rsplit(",", 1)[0].strip()
-    return "," not in exprs and exprs.split("#")[0] == col
-
-
 def partition_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """Hash-partition on the id unless the plan already is (as after a dedupe on it)."""
-    if hash_partitioned_on(df, id_col):
-        return df
+    """Hash-partition on the id."""
     return df.repartition(scoring_partitions(df.sparkSession), id_col)
 
 

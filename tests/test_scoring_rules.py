@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from revscore.operators import scoring
 from revscore.operators.scoring import Scorer, prepare_reviews, score_reviews
 
 CASES = [
@@ -136,3 +137,8 @@ def test_word_lists_with_short_lines_parse_whole(spark):
     lines = spark.createDataFrame([(1, "no separator"), (2, ""), (3, "very\t+")], "line_no long, line string")
     assert [r.ok for r in W.parse_modifier_lines(lines).orderBy("line_no").collect()] == [False, False, True]
     assert not any(r.ok for r in W.parse_slang_lines(lines).collect())
+
+
+def test_reviews_are_always_dealt_into_the_scoring_partitions(spark):
+    dealt = scoring.partition_by_id(spark.range(100).repartition(3, "id"))
+    assert dealt.rdd.getNumPartitions() == scoring.scoring_partitions(spark) != 3
