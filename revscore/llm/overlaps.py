@@ -4,10 +4,13 @@ A seed covers a window of words but leaves some positions out, so a changed
 word at such a position does not hide the match. Windows of documents and
 benchmark items are hashed under a few fixed masks and joined on the hash.
 Around each hit, a longer window must agree word for word in most places.
+An item shorter than a seed is found by the hash of all its words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +27,25 @@ WINDOW = 15
 SIMILARITY = 0.8
 
 
+def hashed_windows(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(words of a window, hash of the window at each place): each mask, then all shorter windows."""
+    places = max(0, len(words) - SPAN + 1)
+    for number, mask in enumerate(MASKS, 1):
+        total = np.full(places, number, np.uint64)
+        for i in (i for i, c in enumerate(mask) if c == "1"):
+            total = (total + words[i:i + places]) * ODD
+        yield SPAN, mix(total)
+    total = np.full(len(words), len(MASKS) + 1, np.uint64)
+    for size in range(1, min(SPAN, len(words) + 1)):
+        total = (total[:len(words) - size + 1] + words[size - 1:]) * ODD
+        yield size, mix(total)
+
+
 def seeds(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """(id, at, seed, around) for the windows of (id, text) rows; only those in ``wanted`` if given.
 
+    Without ``wanted``, a window shorter than a seed counts only if it is the whole text.
+
     ``around`` holds the words from ``WINDOW`` - ``SPAN`` before the window to as many after it;
     positions beyond the text are 0.
     """
@@ -38,20 +57,19 @@ def seeds(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
 
         def find(ids, column):
             words, bounds = word_hashes(texts(column))
-            places = np.arange(max(0, len(words) - SPAN + 1))
-            row = np.searchsorted(bounds, places, "right") - 1
-            whole = places + SPAN <= bounds[row + 1]
-            out_row, out_at, out_seed = [], [], []
-            for number, mask in enumerate(MASKS, 1):
-                total = np.full(len(places), number, np.uint64)
-                for i in (i for i, c in enumerate(mask) if c == "1"):
-                    total = (total + words[i:i + len(places)]) * ODD
-                total = mix(total)
-                kept = np.flatnonzero(whole if bitmap.value is None
-                                      else whole & may_hold(bitmap.value, total))
+            lengths = np.diff(bounds)
+            none = np.zeros(0, np.int64)
+            out_row, out_at, out_seed = [none], [none], [none.view(np.uint64)]
+            for size, total in hashed_windows(words):
+                places = np.arange(len(total)) if bitmap.value is None else np.flatnonzero(
+                    may_hold(bitmap.value, total))
+                row = np.searchsorted(bounds, places, "right") - 1
+                kept = places + size <= bounds[row + 1]
+                if bitmap.value is None and size < SPAN:
+                    kept &= lengths[row] == size
                 out_row.append(row[kept])
                 out_at.append(places[kept])
-                out_seed.append(total[kept])
+                out_seed.append(total[places[kept]])
             row, at = np.concatenate(out_row), np.concatenate(out_at)
             near = at[:, None] + reach
             inside = (near >= bounds[row][:, None]) & (near < bounds[row + 1][:, None])
@@ -70,7 +88,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     A match is a window of ``WINDOW`` words that agree in at least
     ``similarity`` of their places; the positions are where its seed begins.
-    Texts and items with fewer words than a window never match. Rows without
+    Of an item shorter than a window, its own words count; one shorter than a
+    seed matches wherever all its words stand in a row. Rows without
     an id are left out, repeated rows count once, and equal matches give the
     earliest position.
     """
@@ -85,7 +104,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     starts = range(WINDOW - SPAN + 1)
     best = F.greatest(*(F.aggregate(F.slice("equal", s + 1, WINDOW), F.lit(0), lambda t, x: t + x)
                         for s in starts))
-    return (hits.withColumn("equal", equal).withColumn("similarity", best / F.lit(WINDOW))
+    covered = F.least(F.lit(WINDOW), F.size(F.filter("expected", lambda x: x != 0)))
+    return (hits.withColumn("equal", equal).withColumn("similarity", best / covered)
             .where(F.col("similarity") >= similarity)
             .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))
             .agg(F.min(F.struct(-F.col("similarity"), "at", "item_word")).alias("m"))
