@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,27 +15,42 @@ from revscore.session import work_root
 ROWS_PER_STEP = 1000
 
 
+def stream_columns(rows: DataFrame, schema: str | StructType,
+                   process: Callable[[Iterator[Sequence[pa.Array]]], Iterable[Sequence]]) -> DataFrame:
+    """Hand the rows of each task to ``process``, ``ROWS_PER_STEP`` at a time.
+
+    ``process`` runs once per task. It gets an iterator over steps, each with one
+    Arrow array per column of ``rows``, and yields columns of ``schema`` (lists or
+    arrays, of any common length) whenever it has some. So it may keep sums or
+    wait for the end of a group.
+    """
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = (batch.slice(start, ROWS_PER_STEP).columns for batch in batches
+                 for start in range(0, batch.num_rows, ROWS_PER_STEP))
+        for columns in process(steps):
+            yield pa.RecordBatch.from_arrays(
+                [c if isinstance(c, pa.Array) and c.type == f.type else pa.array(c, f.type)
+                 for c, f in zip(columns, fields, strict=True)],
+                schema=fields)
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_columns(rows: DataFrame, schema: str | StructType, make: Callable[[], Callable[..., Sequence]]
                 ) -> DataFrame:
     """Apply a function of columns to the rows, ``ROWS_PER_STEP`` at a time.
 
     ``make()`` runs once per task and returns the function. It gets one Arrow
-    array per column of ``rows`` and returns the columns of ``schema`` (lists
-    or arrays, of any common length).
+    array per column of ``rows`` and returns the columns of ``schema``.
     """
-    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def process(steps):
         function = make()
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_PER_STEP):
-                columns = function(*batch.slice(start, ROWS_PER_STEP).columns)
-                yield pa.RecordBatch.from_arrays(
-                    [c if isinstance(c, pa.Array) and c.type == f.type else pa.array(c, f.type)
-                     for c, f in zip(columns, fields, strict=True)],
-                    schema=fields)
+        for columns in steps:
+            yield function(*columns)
 
-    return rows.mapInArrow(run, schema)
+    return stream_columns(rows, schema, process)
 
 
 def texts(column: pa.Array) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,15 @@ from pyspark.sql import functions as F
 
 from revscore.catalog import table
 from revscore.llm import encoding, language, page_text, token_shards
+from revscore.llm.batches import stored
 from revscore.llm.context_mixing import score_texts
+from revscore.llm.count_trees import source_divergence
 from revscore.llm.near_copies import near_copy_classes
 from revscore.llm.overlaps import benchmark_overlaps
 from revscore.llm.personal_data import KINDS, find_personal_data, train_detector
+from revscore.llm.repeats import remove_repeats
 from revscore.llm.token_lengths import length_histogram
+from revscore.llm.vector_codes import encode_vectors, fit_codebooks
 from revscore.session import work_root
 
 
@@ -94,3 +99,28 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_texts(table(spark, data_dir, "documents"), ~held_out)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                          *scores.columns[1:])
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as a code of 8 bytes, with its error and that of all vectors of its label."""
+    vectors = table(spark, data_dir, "embeddings")
+    books = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    codes = stored(encode_vectors(vectors, books))
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    if errors.count() <= 1_000_000:
+        errors = F.broadcast(errors)
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without any passage of 400 bytes that occurs again."""
+    kept = remove_repeats(table(spark, data_dir, "documents"), keep_first=False)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
