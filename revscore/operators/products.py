@@ -3,9 +3,8 @@
 Means are always aggregated before any join with product rows: the partial
 (map-side) aggregation collapses a hot product to one row per task before the
 shuffle, so a product holding a large share of reviews costs nothing extra.
-Joins against product rows broadcast the product side only after checking its
-row count; beyond that bound they fall back to a sort-merge join, which
-adaptive execution splits on skewed keys.
+Joins with product rows leave the choice to Spark: it broadcasts the product
+side if its size in bytes allows that, and else splits skewed keys.
 """
 
 from __future__ import annotations
@@ -13,22 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast in joins.
-MAX_BROADCAST_DIMENSION_ROWS = 5_000_000
-
-
-def _dimension(dim: DataFrame, max_rows: int = MAX_BROADCAST_DIMENSION_ROWS) -> DataFrame:
-    """Broadcast ``dim`` when its row count is at most ``max_rows``."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
-def join_reviews_products(reviews: DataFrame, products: DataFrame,
-                          max_broadcast_rows: int = MAX_BROADCAST_DIMENSION_ROWS) -> DataFrame:
+def join_reviews_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Every review whose asin equals a product id, plus ``product_title`` and
     ``product_description``; reviews of unknown or null products are dropped."""
     dim = products.select(F.col("id").alias("_pid"), F.col("title").alias("product_title"),
                           F.col("description").alias("product_description"))
-    dim = _dimension(dim, max_broadcast_rows)
     joined = reviews.join(dim, reviews["asin"] == dim["_pid"], "inner")
     return joined.select(*reviews.columns, "product_title", "product_description")
 

@@ -11,6 +11,9 @@ from revscore.session import materialize
 
 REVIEW_COLUMNS = ["id", "reviewer_name", "review_text", "title", "review_time", "asin", "overall"]
 
+# Pages up to here are found without ranking all reviews.
+FIRST_KEYS = 50_000
+
 # Unscorable reasons, in the order they are tested.
 UNSCORABLE_REASONS = ["text_null", "text_blank", "title_null", "title_blank"]
 
@@ -34,6 +37,7 @@ def scorable_reviews(reviews: DataFrame, id_col: str = "id", text_col: str = "re
 
 
 def drop_unscored(scored: DataFrame, col: str = "polarity") -> DataFrame:
+    """The rows that have a score."""
     return scored.filter(F.col(col).isNotNull())
 
 
@@ -84,10 +88,16 @@ def page_reviews(reviews: DataFrame, limit: int = 2000, offset: int = 0,
     """Rows ``offset+1 .. offset+limit`` of the (key, id) order, with their rank.
 
     The page's ids (at most ``limit`` rows) are broadcast back to the review
-    rows, so only the narrow keys are ever sorted.
+    rows, so only the narrow keys are ever sorted. For an early page every task
+    passes on its first keys alone.
     """
-    page = ranked_keys(reviews, id_col, key_col).filter(
-        (F.col("rank") > offset) & (F.col("rank") <= offset + limit))
+    if offset + limit <= FIRST_KEYS:
+        order = [F.col(key_col).asc_nulls_last(), F.col(id_col)]
+        first = reviews.select(id_col, key_col).orderBy(*order).limit(offset + limit)
+        ranks = first.select(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"))
+    else:
+        ranks = ranked_keys(reviews, id_col, key_col)
+    page = ranks.filter((F.col("rank") > offset) & (F.col("rank") <= offset + limit))
     return reviews.join(F.broadcast(page), id_col).select("rank", *reviews.columns)
 
 

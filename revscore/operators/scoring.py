@@ -46,7 +46,7 @@ from revscore.functions.text import (
     strip_ws,
     word_tokens,
 )
-from revscore.sources.wordlists import MAX_BROADCAST_ROWS, WordLists
+from revscore.sources.wordlists import WordLists
 
 # Scoring constants of the rule set.
 CAPS_SCALAR = 0.733
@@ -147,7 +147,7 @@ def masked_punctuation(seg: DataFrame, words: WordLists) -> DataFrame | None:
     which lets callers skip the join entirely.
     """
     emo = words.emoticons.filter(F.col("token").rlike(r"[!?]"))
-    if not words.emoticons_hold_marks():
+    if not words.emoticons_hold_marks:
         return None
     pieces = seg.select(*SENTENCE_KEY, F.explode(F.filter(
         F.split("emph_str", " "), lambda p: p.rlike(r"[!?]"))).alias("piece"))
@@ -158,14 +158,11 @@ def masked_punctuation(seg: DataFrame, words: WordLists) -> DataFrame | None:
     )
 
 
-def tokenize(seg: DataFrame, words: WordLists) -> DataFrame:
-    """Scorer tokens of each segment, in order.
+def raw_tokens(seg: DataFrame, words: WordLists) -> DataFrame:
+    """Tokens of each segment before slang is replaced, in the column ``raw_token``.
 
     Space-separated pieces that equal an emoticon key are masked; the rest are
-    split into word tokens; slang tokens become the words of their expansion
-    (one pass); listed punctuation is dropped, except that in a run of marks
-    every second one stays. Columns carried from ``seg`` other than the
-    strings ride along.
+    split into word tokens.
     """
     carry = [c for c in seg.columns if c not in ("tok_str", "emph_str")]
     pieces = seg.select(*carry, F.posexplode(F.split("tok_str", " ")).alias("piece_pos", "piece"))
@@ -176,9 +173,20 @@ def tokenize(seg: DataFrame, words: WordLists) -> DataFrame:
 
     toks = F.when(F.col("masked"), F.array(F.lit(EMOTICON_PLACEHOLDER))).otherwise(
         word_tokens(F.col("piece")))
-    raw = pieces.select(*carry, "piece_pos", "masked",
-                        F.posexplode(toks).alias("tok_in_piece", "raw_token"))
+    return pieces.select(*carry, "piece_pos", "masked",
+                         F.posexplode(toks).alias("tok_in_piece", "raw_token"))
+
+
+def tokenize(seg: DataFrame, words: WordLists) -> DataFrame:
+    """Scorer tokens of each segment, in order.
 
+    From :func:`raw_tokens`, slang tokens become the words of their expansion
+    (one pass); listed punctuation is dropped, except that in a run of marks
+    every second one stays. Columns carried from ``seg`` other than the
+    strings ride along.
+    """
+    carry = [c for c in seg.columns if c not in ("tok_str", "emph_str")]
+    raw = raw_tokens(seg, words)
     slang = words.slang.select(F.col("token").alias("raw_token"), "expansion")
     raw = raw.join(slang, "raw_token", "left")
     expanded = F.when(F.col("expansion").isNotNull() & ~F.col("masked"),
@@ -218,14 +226,13 @@ def _negation_factor(d: int, p1: Column, p2: Column, p3: Column) -> Column:
             .when(p3["neg"], F.lit(NEGATION_SCALAR)).otherwise(F.lit(1.0)))
 
 
-def score_tokens(tokens: DataFrame, words: WordLists,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def score_tokens(tokens: DataFrame, words: WordLists) -> DataFrame:
     """Valence of every token after rules 1-4.
 
     Adds ``tok_pos`` (position among the kept tokens), ``token_lower`` and
     ``valence``.
     """
-    vocab = words.lookup_table(max_broadcast_rows)
+    vocab = words.lookup
     exact_mods = words.modifiers.select(F.col("token"), F.lit(True).alias("is_mod_exact"))
     t = tokens.withColumn("token_lower", F.lower("token"))
     t = t.join(vocab, t["token_lower"] == vocab["key"], "left").drop("key")
@@ -345,9 +352,8 @@ def _apply_emphasis(merged: DataFrame) -> DataFrame:
 class Scorer:
     """Scores prepared reviews (``id, review_text, title``) with one set of word lists."""
 
-    def __init__(self, words: WordLists, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(self, words: WordLists):
         self.words = words
-        self.max_broadcast_rows = max_broadcast_rows
 
     def segments(self, reviews: DataFrame, fields=("text", "title")) -> DataFrame:
         return _with_raw_emphasis(segments(reviews, fields))
@@ -356,7 +362,7 @@ class Scorer:
         return tokenize(seg, self.words)
 
     def token_scores(self, seg: DataFrame) -> DataFrame:
-        return score_tokens(self.tokens(seg), self.words, self.max_broadcast_rows)
+        return score_tokens(self.tokens(seg), self.words)
 
     def sentence_scores(self, seg: DataFrame, all_sentences: bool = False) -> DataFrame:
         """``id, field, sent_pos, n_sentences, valence_sum, emphasis, compound``.
@@ -396,15 +402,14 @@ def scorable(text: Column, title: Column) -> Column:
 
 def score_reviews(reviews: DataFrame, words: WordLists, id_col: str = "id",
                   text_col: str = "review_text", title_col: str = "title",
-                  out_col: str = "polarity", partition: bool = True,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  out_col: str = "polarity", partition: bool = True) -> DataFrame:
     """Every review row with ``out_col``: mean of text and title scores in [-1, 1].
 
     Null when the text or the title is null or blank. All input columns are
     kept. ``id_col`` must identify a review.
     """
     base = partition_by_id(reviews, id_col) if partition else reviews
-    scorer = Scorer(words, max_broadcast_rows)
+    scorer = Scorer(words)
     prepared = prepare_reviews(base.filter(scorable(F.col(text_col), F.col(title_col))),
                                id_col, text_col, title_col, partition=False)
     fs = scorer.field_scores(prepared).withColumnRenamed("id", id_col)

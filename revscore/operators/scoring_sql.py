@@ -9,11 +9,15 @@ look-backs, sentence sums, review polarity.
 from __future__ import annotations
 
 from revscore.functions.text import (CLITICS, EMOTICON_PLACEHOLDER, PUNCTUATION_MARKS,
-                                     SENTENCE_PATTERN, TOKEN_PATTERN)
+                                     SENTENCE_PATTERN)
 from revscore.sources.wordlists import (LOAD_EMOTICONS_SQL, LOAD_LEXICON_SQL,
                                         LOAD_MODIFIERS_SQL, LOAD_NEGATIONS_SQL, LOAD_SLANG_SQL)
 
 
+# Words with inner apostrophes or hyphens, runs of '!' and '?', ellipses, single other characters.
+_TOKEN = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*|[!?]+|\.{3,}|[^ \t\r\n]"
+
+
 def _q(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
@@ -76,7 +80,7 @@ pieces AS (
 mpieces AS (
   SELECT p.*, e.token IS NOT NULL AS masked,
          CASE WHEN e.token IS NOT NULL THEN [{_q(EMOTICON_PLACEHOLDER)}]
-              ELSE regexp_extract_all(p.piece, {_q(TOKEN_PATTERN)}) END AS toks
+              ELSE regexp_extract_all(p.piece, {_q(_TOKEN)}) END AS toks
   FROM pieces p LEFT JOIN emo e ON e.token = p.piece),
 raw1 AS (
   SELECT {_SENTENCE_KEY}, piece_pos, masked, k, toks[k] AS t

@@ -8,7 +8,7 @@ constant side or a single pair give null instead of an error or NaN.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revscore.operators.reviews import rating_pairs, sample_reviews
@@ -78,16 +78,17 @@ def approx_polarity_quantiles(scored: DataFrame, accuracy: int = 10_000) -> Data
                       F.col("_q")[2].alias("p90"))
 
 
-def approx_top_products(reviews: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most-reviewed products with their review counts.
+def approx_top_products(reviews: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most-reviewed products with about their number of reviews.
 
-    Counting is partial per task before the shuffle, so a hot product costs
-    one row per task; the final ranking keeps only ``k`` rows per task.
+    One pass with a frequent-items sketch of fixed size per task. A count is off by
+    0.05 % of all reviews at most, and exact while there are fewer than about
+    ``tracked`` products.
     """
-    counts = reviews.filter(F.col("asin").isNotNull()).groupBy("asin").agg(
-        F.count(F.lit(1)).alias("approx_count"))
-    top = counts.orderBy(F.desc("approx_count"), "asin").limit(k)
-    from pyspark.sql import Window
+    items = F.call_function("approx_top_k", F.col("asin"), F.lit(min(10 * k, tracked)), F.lit(tracked))
+    found = reviews.filter(F.col("asin").isNotNull()).agg(items.alias("items")).select(F.inline("items"))
+    top = found.select(F.col("item").alias("asin"), F.col("count").alias("approx_count")).orderBy(
+        F.desc("approx_count"), "asin").limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.desc("approx_count"), "asin"))
                       .alias("rank"), "asin", "approx_count")
 

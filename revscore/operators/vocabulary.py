@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revscore.sources.wordlists import WordLists
+from revscore.operators.scoring import raw_tokens, tokenize
+from revscore.sources.wordlists import LIST_NAMES, WordLists
 
 
 def lexicon_coverage(tokens: DataFrame, words: WordLists) -> DataFrame:
@@ -53,6 +54,42 @@ def unknown_token_frequency(tokens: DataFrame, words: WordLists, k: int = 100) -
                       "token", "n", "n_reviews")
 
 
+def word_list_use(segments: DataFrame, words: WordLists) -> DataFrame:
+    """(list, token, used) for every key of the five lists.
+
+    A key is used if the scorer ever finds it where it looks that list up:
+    emoticons among the pieces between spaces, slang among the tokens before
+    slang is replaced, lexicon and negations among the lower-cased final tokens,
+    modifiers there too, also as written. ``segments`` are the scorer's.
+    """
+    tokens = tokenize(segments, words).where(~F.col("masked")).select("token").distinct()
+    lower = tokens.select(F.lower("token").alias("token"))
+    places = {
+        "lexicon": (words.lexicon, lower),
+        "emoticons": (words.emoticons, segments.select(F.explode(F.split("emph_str", " ")).alias("token"))),
+        "modifiers": (words.modifiers, lower.union(tokens)),
+        "slang": (words.slang, raw_tokens(segments, words).where(~F.col("masked")).select(
+            F.col("raw_token").alias("token"))),
+        "negations": (words.negations, lower),
+    }
+    found = None
+    for name, (keys, seen) in places.items():
+        keys = keys.select("token")
+        hits = seen.join(keys, "token", "left_semi").distinct().withColumn("used", F.lit(True))
+        own = keys.join(hits, "token", "left").select(
+            F.lit(name).alias("list"), "token", F.coalesce("used", F.lit(False)).alias("used"))
+        found = own if found is None else found.union(own)
+    return found
+
+
+def word_list_coverage(use: DataFrame) -> DataFrame:
+    """Per list: keys, used keys and their share, from :func:`word_list_use`; all lists, also empty ones."""
+    lists = use.sparkSession.createDataFrame([(n,) for n in LIST_NAMES], "list string")
+    counts = use.groupBy("list").agg(F.count("*").alias("n_keys"), F.count_if("used").alias("n_used"))
+    return lists.join(counts, "list", "left").fillna(0).select(
+        "list", "n_keys", "n_used", F.try_divide("n_used", "n_keys").alias("share_used"))
+
+
 def learned_word_valence(reviews: DataFrame, words: WordLists,
                          prior_reviews: float = 20.0) -> DataFrame:
     """A valence for each word learned from star ratings.

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from revscore import catalog
 from revscore.operators import products as P
-from revscore.operators import profile, quality, reviews as R, stats, vocabulary
+from revscore.operators import (market, profile, quality, reviews as R, running, stats, topics,
+                                vocabulary)
+from revscore.operators.leanings import adjusted_scores
 from revscore.operators.learning import labelled_reviews, predict_stars, train_star_model
-from revscore.operators.scoring import Scorer, prepare_reviews, score_reviews as _score
+from revscore.operators.scoring import Scorer, prepare_reviews, score_reviews as _score, segments
 from revscore.plans import jobs
 from revscore.session import job_location
 from revscore.sources import wordlists as WL
@@ -42,10 +44,10 @@ def _scored(spark, d) -> DataFrame:
     return _score(_t(spark, d, "reviews"), _words(spark, d))
 
 
-def _scored_docs(spark, d) -> DataFrame:
-    """Distinct review documents, conformed, with ``score``."""
-    docs = _read_docs(_t(spark, d, "review_docs"))
-    return _score(docs, _words(spark, d), "doc_id", "review_text", "title", "score")
+def _scored_documents(spark, d, *columns) -> DataFrame:
+    """Distinct review documents with ``score``, reduced to the columns needed."""
+    docs = _t(spark, d, "review_docs").select("_id", "reviewText", "summary", *columns)
+    return _score(distinct_documents(docs), _words(spark, d), "_id", "reviewText", "summary", "score")
 
 
 # Sources and word lists -----------------------------------------------------
@@ -97,10 +99,10 @@ def _side_table(spark, df, job, d):
 def scorable_reviews(spark: SparkSession, d: str) -> DataFrame:
     """Scorable flag and reason for every review; unscorable ones go to a quarantine table."""
     reviews = _t(spark, d, "reviews")
-    flags = R.scorable_reviews(reviews)
-    quarantine = reviews.join(flags.filter(~F.col("scorable")).select("id", "reason"), "id")
-    _side_table(spark, quarantine, "scorable_reviews_quarantine", d)
-    return flags
+    reason = R.unscorable_reason(F.col("review_text"), F.col("title"))
+    _side_table(spark, reviews.withColumn("reason", reason).filter(F.col("reason").isNotNull()),
+                "scorable_reviews_quarantine", d)
+    return R.scorable_reviews(reviews)
 
 
 def sample_reviews(spark: SparkSession, d: str) -> DataFrame:
@@ -120,7 +122,7 @@ def _scorer_input(spark, d, fields=("text", "title")):
 
 
 def split_sentences(spark: SparkSession, d: str) -> DataFrame:
-    _, seg = _scorer_input(spark, d, ("text",))
+    seg = segments(prepare_reviews(_t(spark, d, "reviews"), partition=False), ("text",))
     return seg.select("id", "sent_pos", F.col("tok_str").alias("sentence"), "n_sentences")
 
 
@@ -170,11 +172,11 @@ def join_reviews_products(spark: SparkSession, d: str) -> DataFrame:
 
 
 def mean_by_product(spark: SparkSession, d: str) -> DataFrame:
-    return P.mean_by_product(_scored_docs(spark, d), "asin", "score")
+    return P.mean_by_product(_scored_documents(spark, d, "asin"), "asin", "score")
 
 
 def attach_product_average(spark: SparkSession, d: str) -> DataFrame:
-    means = P.mean_by_product(_scored_docs(spark, d), "asin", "score")
+    means = P.mean_by_product(_scored_documents(spark, d, "asin"), "asin", "score")
     return P.attach_product_average(_t(spark, d, "product_docs"), means)
 
 
@@ -187,7 +189,8 @@ def reviews_by_product(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_running_average(spark: SparkSession, d: str) -> DataFrame:
-    scored = _scored(spark, d).filter(F.col("review_time").isNotNull())
+    scored = _side_table(spark, _scored(spark, d).filter(F.col("review_time").isNotNull()).select(
+        "asin", "review_time", "polarity"), "merge_running_average", d)
     cut = 1451606400  # 2016-01-01T00:00:00Z
     state = P.mean_by_product(scored.filter(F.col("review_time") < cut))
     return P.merge_running_average(state, scored.filter(F.col("review_time") >= cut))
@@ -213,7 +216,8 @@ def product_score_changes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def top_products_by_sentiment(spark: SparkSession, d: str) -> DataFrame:
-    scores = P.product_scores(_scored(spark, d), _t(spark, d, "products"))
+    scores = _side_table(spark, P.product_scores(_scored(spark, d), _t(spark, d, "products")),
+                         "top_products_by_sentiment", d)
     return P.top_products_by_sentiment(scores)
 
 
@@ -249,14 +253,16 @@ def monthly_sentiment(spark: SparkSession, d: str) -> DataFrame:
 
 def sentiment_by_year(spark: SparkSession, d: str) -> DataFrame:
     from revscore.functions.review import review_year
-    docs = _scored_docs(spark, d).withColumn("review_year", review_year(F.col("review_date_text")))
+    docs = _scored_documents(spark, d, "overall", "reviewTime").withColumn(
+        "review_year", review_year(F.col("reviewTime")))
     return docs.filter(F.col("review_year").isNotNull()).groupBy("review_year").agg(
         F.count(F.lit(1)).alias("n"), F.avg("overall").alias("mean_stars"),
         F.count("score").alias("n_scored"), F.avg("score").alias("mean_score"))
 
 
 def reviewer_sentiment(spark: SparkSession, d: str) -> DataFrame:
-    docs = _scored_docs(spark, d).filter(F.col("reviewerID").isNotNull())
+    docs = _scored_documents(spark, d, "overall", "asin", "reviewerID").filter(
+        F.col("reviewerID").isNotNull())
     return docs.groupBy("reviewerID").agg(
         F.count(F.lit(1)).alias("n"), F.count("score").alias("n_scored"),
         F.avg("overall").alias("mean_stars"), F.avg("score").alias("mean_score"),
@@ -264,7 +270,8 @@ def reviewer_sentiment(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distinct_reviewers(spark: SparkSession, d: str) -> DataFrame:
-    return stats.approx_distinct_reviewers(distinct_documents(_t(spark, d, "review_docs")))
+    return stats.approx_distinct_reviewers(distinct_documents(
+        _t(spark, d, "review_docs").select("_id", "asin", "reviewerID")))
 
 
 def approx_polarity_quantiles(spark: SparkSession, d: str) -> DataFrame:
@@ -290,15 +297,15 @@ def approx_rating_correlation(spark: SparkSession, d: str) -> DataFrame:
 # Profile ------------------------------------------------------------------------
 
 def review_features(spark: SparkSession, d: str) -> DataFrame:
-    return profile.review_features(_read_docs(_t(spark, d, "review_docs")))
+    return profile.review_features(profile.profiled_documents(_t(spark, d, "review_docs")))
 
 
 def field_presence(spark: SparkSession, d: str) -> DataFrame:
-    return profile.field_presence(_read_docs(_t(spark, d, "review_docs")))
+    return profile.field_presence(profile.profiled_documents(_t(spark, d, "review_docs")))
 
 
 def length_profile(spark: SparkSession, d: str) -> DataFrame:
-    return profile.length_profile(_read_docs(_t(spark, d, "review_docs")))
+    return profile.length_profile(profile.profiled_documents(_t(spark, d, "review_docs")))
 
 
 def corpus_profile_job(spark: SparkSession, d: str) -> DataFrame:
@@ -309,8 +316,8 @@ def corpus_profile_job(spark: SparkSession, d: str) -> DataFrame:
 
 def orphan_reviews(spark: SparkSession, d: str) -> DataFrame:
     """Orphan review documents, written to their own quarantine table."""
-    orphans = quality.orphan_reviews(_read_docs(_t(spark, d, "review_docs")),
-                                     _t(spark, d, "product_docs"))
+    orphans = quality.orphan_reviews(distinct_documents(
+        _t(spark, d, "review_docs").select(F.col("_id").alias("doc_id"), "asin"), "doc_id"), _t(spark, d, "product_docs"))
     return _side_table(spark, orphans, "orphan_reviews", d)
 
 
@@ -348,8 +355,58 @@ def star_prediction_model(spark: SparkSession, d: str) -> DataFrame:
     return predict_stars(model, test)
 
 
+def word_list_coverage_by_list(spark: SparkSession, d: str) -> DataFrame:
+    """Used keys per word list; the unused ones go to a table of their own."""
+    sc, seg = _scorer_input(spark, d)
+    use = _side_table(spark, vocabulary.word_list_use(seg, sc.words), "word_list_use", d)
+    _side_table(spark, use.where(~F.col("used")).select("list", "token"), "unused_word_list_keys", d)
+    return vocabulary.word_list_coverage(use)
+
+
+# Products and reviewers -----------------------------------------------------------
+
+def reviewer_adjusted_scores(spark: SparkSession, d: str) -> DataFrame:
+    return adjusted_scores(_scored_documents(spark, d, "asin", "reviewerID"),
+                           job_location(spark, "reviewer_leanings"))
+
+
+def product_topic_sentiment(spark: SparkSession, d: str) -> DataFrame:
+    return topics.product_topic_sentiment(_t(spark, d, "reviews"), _words(spark, d))
+
+
+def category_brand_sentiment(spark: SparkSession, d: str) -> DataFrame:
+    return market.category_brand_sentiment(_scored_documents(spark, d, "asin", "overall"),
+                                           _t(spark, d, "product_docs"))
+
+
+def product_page_highlights(spark: SparkSession, d: str) -> DataFrame:
+    return market.product_page_highlights(
+        _scored_documents(spark, d, "asin", "helpful", "unixReviewTime"))
+
+
+def product_sentiment_trend(spark: SparkSession, d: str) -> DataFrame:
+    return market.sentiment_trend(monthly_sentiment(spark, d))
+
+
+def score_with_starter_lists(spark: SparkSession, d: str) -> DataFrame:
+    return _score(_t(spark, d, "reviews"), WL.starter_lists(spark)).select("id", "polarity")
+
+
+def stars_before_review(spark: SparkSession, d: str) -> DataFrame:
+    return running.stars_before_review(_t(spark, d, "reviews"))
+
+
+def review_bursts(spark: SparkSession, d: str) -> DataFrame:
+    return running.review_bursts(_scored(spark, d))
+
+
 # Jobs ---------------------------------------------------------------------------
 
+def publish_scores_job(spark: SparkSession, d: str) -> DataFrame:
+    return jobs.publish_scores(spark, _t(spark, d, "reviews"), _t(spark, d, "products"),
+                               _words(spark, d), job_location(spark, "publish_scores_job"))
+
+
 def table_scoring_job(spark: SparkSession, d: str) -> DataFrame:
     res = jobs.table_scoring_job(spark, _t(spark, d, "reviews"), _t(spark, d, "products"),
                                  _words(spark, d), job_location(spark, "table_scoring_job"))
@@ -411,6 +468,12 @@ def streaming_monthly_sentiment(spark: SparkSession, d: str) -> DataFrame:
                                          job_location(spark, "streaming_monthly_sentiment"))
 
 
+def streaming_document_intake(spark: SparkSession, d: str) -> DataFrame:
+    from revscore.streaming import jobs as S
+    stream = S.file_stream(spark, f"{d.rstrip('/')}/review_docs.parquet", _t(spark, d, "review_docs").schema)
+    return S.document_intake(spark, stream, job_location(spark, "streaming_document_intake"))
+
+
 def reviews_by_product_chunks(spark: SparkSession, d: str) -> DataFrame:
     """Each product's reviews nested in id order, in lists bounded by id range."""
     return P.reviews_by_product_chunks(_t(spark, d, "reviews"), _t(spark, d, "products"))

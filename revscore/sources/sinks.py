@@ -1,32 +1,82 @@
 """Writing results as ordinary tables that any reader can open.
 
-A job writes each table, or each part of a table, with one Spark write.
-Spark marks a finished write with a ``_SUCCESS`` file. When a job is started
-again with the same output folder, finished writes are read back and the rest
-is done; so a restart neither loses nor repeats rows. A part is a partition
-folder such as ``page=12``, and plain ``spark.read`` finds all parts.
+A job writes each table, or each part of a table, under a hidden name next to
+its place and moves the finished folder there. So whatever is at a path is
+whole: a stopped write leaves nothing that readers see, and a job started again
+with the same output folder reads finished parts back and does the rest. A part
+is a partition folder such as ``page=12``, and plain ``spark.read`` finds all
+parts. The file system must move a folder in one step, as HDFS does. Nothing is
+ever deleted here.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Spark's file system for ``path``, and its kind of path."""
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has finished."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    files, make = _file_system(spark, path)
+    return files.exists(make(path))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, make = _file_system(spark, path)
+    files.mkdirs(make(path))
+
+
+def _hidden(path: str, what: str) -> str:
+    """A new name beside ``path`` that readers of the folder above skip."""
+    return f"{path.rstrip('/').rpartition('/')[0]}/_{what}-{uuid.uuid4().hex}"
+
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    files, make = _file_system(spark, target)
+    files.mkdirs(make(target).getParent())
+    if not files.rename(make(source), make(target)):
+        raise OSError(f"cannot move {source} to {target}")
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+
+def _write_hidden(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str]) -> str:
+    draft = _hidden(path, "unfinished")
+    df.write.format(fmt).partitionBy(*partition_by).save(draft)
+    return draft
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet",
+               partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to ``path`` unless that was finished before, and return what is stored.
 
-    Give a new folder for new input. Files of an attempt that failed stay in
-    Spark's temporary folder there, which readers skip.
+    Give a new folder for new input.
+    """
+    spark = df.sparkSession
+    if not is_written(spark, path):
+        _move(spark, _write_hidden(df, path, fmt, partition_by), path)
+    return spark.read.format(fmt).schema(df.schema).load(path)
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
+                  partition_by: Sequence[str] = ()) -> DataFrame:
+    """Put ``df`` in the place of the table at ``path``, whole, and return what is stored.
+
+    Readers see the old table until the new one is complete. The old one is not
+    deleted but kept beside it as ``_replaced-...``, which readers skip.
     """
-    if not is_written(df.sparkSession, path):
-        df.write.format(fmt).mode("append").save(path)
-    return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
+    spark = df.sparkSession
+    draft = _write_hidden(df, path, fmt, partition_by)
+    if is_written(spark, path):
+        _move(spark, path, _hidden(path, "replaced"))
+    _move(spark, draft, path)
+    return spark.read.format(fmt).schema(df.schema).load(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",

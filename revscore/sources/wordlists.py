@@ -9,14 +9,17 @@ repeated key. Rejected and overridden lines are kept for curation.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from importlib.resources import files
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Scalar a booster adds (a dampener subtracts) to the word it modifies.
 BOOSTER_SCALAR = 0.293
 
-# Word lists larger than this are joined without a broadcast hint.
+# Word lists with more rows than this in all are joined without a broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -147,11 +150,12 @@ def word_list_rejects(
     )
 
 
-def _sized(df: DataFrame, max_rows: int) -> DataFrame:
-    """Cache a small word list and mark it for broadcast if its size is proven small."""
-    df = df.persist()
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+LIST_NAMES = ("lexicon", "emoticons", "modifiers", "slang", "negations")
+
+
+def _local(spark: SparkSession, columns: dict[str, pa.Array]) -> DataFrame:
+    """A small table held in the plan itself, to be broadcast."""
+    return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
 
 @dataclass
@@ -160,7 +164,9 @@ class WordLists:
 
     ``lexicon`` and ``emoticons`` are ``(token, valence)``, ``modifiers``
     ``(token, scalar)``, ``slang`` ``(token, expansion)`` and ``negations``
-    ``(token)``. Keys are kept exactly as written.
+    ``(token)``. Keys are kept exactly as written. ``lookup`` has one row per
+    key for lower-cased tokens: ``in_lexicon`` and ``valence`` from the lexicon,
+    ``mod_scalar`` from the modifiers, ``is_negation`` from the negation list.
     """
 
     lexicon: DataFrame
@@ -168,6 +174,8 @@ class WordLists:
     modifiers: DataFrame
     slang: DataFrame
     negations: DataFrame
+    lookup: DataFrame
+    emoticons_hold_marks: bool
 
     @classmethod
     def from_lines(
@@ -179,13 +187,43 @@ class WordLists:
         negation_lines: DataFrame,
         max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     ) -> "WordLists":
-        return cls(
-            lexicon=_sized(load_valences(lexicon_lines), max_broadcast_rows),
-            emoticons=_sized(load_valences(emoticon_lines), max_broadcast_rows),
-            modifiers=_sized(load_modifiers(modifier_lines), max_broadcast_rows),
-            slang=_sized(load_slang(slang_lines), max_broadcast_rows),
-            negations=_sized(load_negations(negation_lines), max_broadcast_rows),
-        )
+        """Parse the lists as they are now, in one job.
+
+        Lists of up to ``max_broadcast_rows`` rows in all become part of the
+        plans that use them; nothing is cached. Larger ones are parsed by each
+        query and joined without a broadcast.
+        """
+        parsed = (load_valences(lexicon_lines), load_valences(emoticon_lines),
+                  load_modifiers(modifier_lines), load_slang(slang_lines),
+                  load_negations(negation_lines))
+        none = {"value": F.lit(None).cast("double"), "expansion": F.lit(None).cast("string")}
+        rows = None
+        for number, df in enumerate(parsed):
+            named = df.withColumnsRenamed({"valence": "value", "scalar": "value"})
+            part = named.select(F.lit(number).alias("list"), "token", *(
+                c if c in named.columns else none[c].alias(c) for c in none))
+            rows = part if rows is None else rows.union(part)
+        found = rows.limit(max_broadcast_rows + 1).toArrow()
+        if found.num_rows > max_broadcast_rows:
+            marks = parsed[1].filter(F.col("token").rlike("[!?]")).limit(1).count() > 0
+            return cls(*parsed, lookup=_lookup(*parsed), emoticons_hold_marks=marks)
+        return cls._from_rows(lexicon_lines.sparkSession, found, [df.columns for df in parsed])
+
+    @classmethod
+    def _from_rows(cls, spark: SparkSession, found: pa.Table, columns: list[list[str]]) -> "WordLists":
+        source = {"token": "token", "valence": "value", "scalar": "value", "expansion": "expansion"}
+        lists = [found.filter(pc.equal(found["list"], n)) for n in range(len(LIST_NAMES))]
+        lexicon, _, modifiers, _, negations = (
+            dict(zip(t["token"].to_pylist(), t["value"].to_pylist())) for t in lists)
+        keys = list(lexicon | modifiers | negations)
+        lookup = _local(spark, {
+            "key": pa.array(keys, pa.string()), "in_lexicon": pa.array([k in lexicon for k in keys], pa.bool_()),
+            "valence": pa.array(map(lexicon.get, keys), pa.float64()),
+            "mod_scalar": pa.array(map(modifiers.get, keys), pa.float64()),
+            "is_negation": pa.array([k in negations for k in keys], pa.bool_())})
+        marks = any("!" in t or "?" in t for t in lists[1]["token"].to_pylist())
+        return cls(*(_local(spark, {c: t[source[c]] for c in own}) for t, own in zip(lists, columns)),
+                   lookup=lookup, emoticons_hold_marks=marks)
 
     @classmethod
     def from_files(cls, spark: SparkSession, lexicon: str, emoticons: str, modifiers: str,
@@ -194,38 +232,31 @@ class WordLists:
         return cls.from_lines(*(read_lines(spark, p) for p in
                                 (lexicon, emoticons, modifiers, slang, negations)))
 
-    def lookup_table(self, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-        """:meth:`vocabulary`, cached and size-checked once per word-list set."""
-        cached = self.__dict__.get("_lookup")
-        if cached is None:
-            cached = _sized(self.vocabulary(), max_broadcast_rows)
-            self.__dict__["_lookup"] = cached
-        return cached
-
-    def emoticons_hold_marks(self) -> bool:
-        """Whether any emoticon key contains '!' or '?' (checked once)."""
-        if "_marks" not in self.__dict__:
-            hit = self.emoticons.filter(F.col("token").rlike(r"[!?]")).limit(1).count() > 0
-            self.__dict__["_marks"] = hit
-        return self.__dict__["_marks"]
-
-    def vocabulary(self) -> DataFrame:
-        """One row per key for lookups of lower-cased tokens.
-
-        ``in_lexicon``/``valence`` from the lexicon, ``mod_scalar`` from the
-        modifiers and ``is_negation`` from the negation list.
-        """
-        lex = self.lexicon.select("token", F.lit(True).alias("in_lexicon"), "valence")
-        mod = self.modifiers.select("token", F.col("scalar").alias("mod_scalar"))
-        neg = self.negations.select("token", F.lit(True).alias("is_negation"))
-        vocab = lex.join(mod, "token", "full").join(neg, "token", "full")
-        return vocab.select(
-            F.col("token").alias("key"),
-            F.coalesce("in_lexicon", F.lit(False)).alias("in_lexicon"),
-            "valence",
-            "mod_scalar",
-            F.coalesce("is_negation", F.lit(False)).alias("is_negation"),
-        )
+
+def starter_lists(spark: SparkSession) -> WordLists:
+    """The word lists that come with this package, for a first look without a lexicon of one's own.
+
+    They hold common English words of product reviews, on a scale from -3 to 3, in the
+    files of ``revscore/starter_lists``, which have the same line formats as other lists.
+    """
+    folder = files("revscore") / "starter_lists"
+    tables = []
+    for name in LIST_NAMES:
+        lines = (folder / f"{name}.txt").read_text(encoding="utf-8").splitlines()
+        tables.append(spark.createDataFrame(pa.table({
+            "line_no": pa.array(range(1, len(lines) + 1), pa.int64()), "line": lines})))
+    return WordLists.from_lines(*tables)
+
+
+def _lookup(lexicon: DataFrame, emoticons: DataFrame, modifiers: DataFrame, slang: DataFrame,
+            negations: DataFrame) -> DataFrame:
+    """:attr:`WordLists.lookup` for lists too large to fetch."""
+    lex = lexicon.select("token", F.lit(True).alias("in_lexicon"), "valence")
+    mod = modifiers.select("token", F.col("scalar").alias("mod_scalar"))
+    neg = negations.select("token", F.lit(True).alias("is_negation"))
+    return lex.join(mod, "token", "full").join(neg, "token", "full").select(
+        F.col("token").alias("key"), F.coalesce("in_lexicon", F.lit(False)).alias("in_lexicon"),
+        "valence", "mod_scalar", F.coalesce("is_negation", F.lit(False)).alias("is_negation"))
 
 
 # Reference SQL (DuckDB) for the loaders, over the line tables as views.

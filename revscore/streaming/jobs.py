@@ -15,28 +15,39 @@ from pyspark.sql import types as T
 
 from revscore.functions.review import utc_date
 from revscore.operators.scoring import score_reviews
-from revscore.sources.reviews import REVIEW_TABLE_SCHEMA
-from revscore.sources.sinks import write_once
+from revscore.sources.reviews import REVIEW_TABLE_SCHEMA, distinct_documents
+from revscore.sources.sinks import make_folder, write_once
 from revscore.sources.wordlists import WordLists
 
 SCORED_SCHEMA = T.StructType([*REVIEW_TABLE_SCHEMA.fields, T.StructField("polarity", T.DoubleType())])
 
 
-def review_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """New review files at ``source``, a folder or a single file, with the declared schema."""
-    r = spark.readStream.schema(REVIEW_TABLE_SCHEMA)
+def file_stream(spark: SparkSession, source: str, schema: T.StructType,
+                files_per_batch: int | None = None) -> DataFrame:
+    """New Parquet files at ``source``, a folder or a single file."""
+    r = spark.readStream.schema(schema)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     return r.parquet(f"{source[:-1]}[{source[-1]}]")  # as a pattern, a file may be named too
 
 
+def review_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """New review files at ``source``, with the declared schema."""
+    return file_stream(spark, source, REVIEW_TABLE_SCHEMA, files_per_batch)
+
+
 def _run(stream: DataFrame, path: str, rows=lambda batch: batch, mode: str = "append",
          available_now: bool = True) -> None:
-    """Write ``rows(batch)`` of each micro-batch to its partition of ``path``."""
+    """Write ``rows(batch)`` of each micro-batch to its partition of ``path``.
+
+    Unless all available input is to be handled at once, the query goes on in the
+    background, where ``spark.streams.active`` has it.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(rows(batch), f"{path}/batch={batch_id}")
 
-    q = (stream.writeStream.foreachBatch(handle).outputMode(mode)
+    make_folder(stream.sparkSession, path)  # another stream may follow it from the start
+    q = (stream.writeStream.queryName(path).foreachBatch(handle).outputMode(mode)
          .option("checkpointLocation", f"{path}-checkpoint"))
     if available_now:
         q.trigger(availableNow=True).start().awaitTermination()
@@ -112,3 +123,56 @@ def streaming_monthly_sentiment(spark: SparkSession, stream: DataFrame, words: W
                 F.sum("n").alias("n"), (F.sum("stars") / F.sum("n_stars")).alias("mean_stars"),
                 F.sum("n_scored").alias("n_scored"),
                 (F.sum("score") / F.sum("n_scored")).alias("mean_polarity")))
+
+
+PERIOD = 30 * 86400  # seconds of document time per folder
+
+
+def document_intake(spark: SparkSession, stream: DataFrame, out_root: str, delay: int = 7 * 86400,
+                    key: str = "_id", time: str = "unixReviewTime") -> DataFrame:
+    """Take in documents from a stream that repeats some of them, and keep each once.
+
+    ``<out_root>/documents`` gets one part per micro-batch, in folders by period of
+    ``time``. The keys of documents not more than ``delay`` seconds older than the latest one seen
+    are remembered in ``<out_root>/recent``; a batch is compared with them alone. Only
+    documents that are older, or have no time, may have been forgotten. They are looked
+    up among the stored documents of their own periods, which is where a copy would be. So
+    memory is bounded by the delay, and the result doesn't depend on it.
+
+    Each part is moved into place when it is whole, and a batch that is repeated
+    after a stop finds its part there. Returns the table without the folder columns.
+    """
+    documents, recent = f"{out_root}/documents", f"{out_root}/recent"
+    stored_as = T.StructType([*stream.schema.fields, T.StructField("period", T.IntegerType()),
+                              T.StructField("batch", T.LongType())])
+    remembered_as = T.StructType([T.StructField(key, T.StringType()), T.StructField("at", T.LongType())])
+    make_folder(spark, documents)
+
+    def stored() -> DataFrame:
+        return spark.read.schema(stored_as).parquet(documents)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        rows = distinct_documents(batch, key).withColumn(
+            "period", F.floor(F.col(time) / PERIOD).cast("int"))
+        rows = rows.select(*stream.columns, "period")
+        if number > 0:
+            before = spark.read.schema(remembered_as).parquet(f"{recent}/after={number - 1}")
+            rows = rows.join(before.select(key), key, "left_anti")
+            latest = before.agg(F.max("at")).first()[0]
+            late = F.lit(True) if latest is None else F.coalesce(F.col(time) < latest - delay, F.lit(True))
+            periods = [r.period for r in rows.where(late).select("period").distinct().collect()]
+            if periods:
+                there = F.col("period").isin([p for p in periods if p is not None])
+                there = there | F.col("period").isNull() if None in periods else there
+                known = stored().where(there & (F.col("batch") < number)).select(key)
+                rows = rows.join(known, key, "left_anti")
+        new = write_once(rows.select(*stream.columns, "period").hint("rebalance", "period"), f"{documents}/batch={number}",
+                         partition_by=["period"])
+        seen = new.select(key, F.col(time).cast("long").alias("at"))
+        seen = seen.union(before) if number > 0 else seen
+        latest = seen.agg(F.max("at")).first()[0]
+        write_once(seen.where(F.col("at") >= (latest or 0) - delay), f"{recent}/after={number}")
+
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_root}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return stored().select(*stream.columns)

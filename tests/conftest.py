@@ -39,15 +39,11 @@ def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def lines_df(spark, rows):
-    return spark.createDataFrame([(i + 1, r) for i, r in enumerate(rows)],
-                                 "line_no bigint, line string")
-
-
 @pytest.fixture(scope="session")
 def small_words(spark):
     """Word lists chosen to exercise the rules; not a usable lexicon."""
     from revscore.sources.wordlists import WordLists
+    from word_lines import lines_df
     return WordLists.from_lines(
         lines_df(spark, ["good\t2.0", "great\t3.0", "nice\t1.0", "love\t3.2", "ok\t1.2",
                          "bad\t-2.5", "awful\t-3.1", "no\t-1.2", "idiot\t-2.2", "stupid\t-2.6"]),

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from word_lines import lines_df
 from revscore import catalog
 from revscore.functions import review as RF
 from revscore.operators import products as P

@@ -86,7 +86,7 @@ def test_scores_in_range_and_partition_independent(spark, small_words):
 
 
 def test_emoticon_with_marks_does_not_emphasize(spark):
-    from conftest import lines_df
+    from word_lines import lines_df
     from revscore.sources.wordlists import WordLists
     words = WordLists.from_lines(
         lines_df(spark, ["good\t2.0"]), lines_df(spark, [":-!\t1.0"]), lines_df(spark, ["very\t+"]),
