@@ -19,6 +19,8 @@ from revscore.llm.word_hashes import ODD, mix
 
 #: Keys that share a displacement, on average.
 KEYS_PER_GROUP = 4
+#: Displacements that a group tries at a time.
+TRIED_TOGETHER = 64
 BLOCK = ("first_key long, last_key long, n_tokens long, width int, keys binary, ends binary, "
          "displacements binary, fingerprints binary, places binary, payload binary")
 
@@ -54,11 +56,15 @@ def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             displacements[g] = -1 - slot
             taken[slot] = True
         elif len(own):
-            for d in range(1, 1 << 30):
-                at = slots(keys[own], d, size)
-                if not taken[at].any() and len(set(at.tolist())) == len(own):
-                    break
-            displacements[g], place[own], taken[at] = d, at, True
+            free, first = np.zeros(0, np.int64), 1
+            while not len(free):
+                tried = np.arange(first, first + TRIED_TOGETHER)
+                at = slots(keys[own], tried[:, None], size)
+                ranked = np.sort(at, axis=1)
+                free = np.flatnonzero(~taken[at].any(axis=1) & (ranked[:, 1:] != ranked[:, :-1]).all(axis=1))
+                first += TRIED_TOGETHER
+            at = at[free[0]]
+            displacements[g], place[own], taken[at] = tried[free[0]], at, True
     return displacements, place
 
 
