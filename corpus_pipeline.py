@@ -20,6 +20,8 @@ from revscore.llm.personal_data import redact, train_detector
 
 #: A text further than this from every language is not kept.
 LEAST_LANGUAGE_SCORE = 0.2
+#: A benchmark item of fewer words is a phrase that any document may hold.
+LEAST_PASSAGE_WORDS = 8
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -40,8 +42,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    return without(docs, benchmark_overlaps(docs, table(spark, data_dir, "benchmark")))
+    """Drop documents that hold a passage of the benchmark, of ``LEAST_PASSAGE_WORDS`` or more."""
+    found = benchmark_overlaps(docs, table(spark, data_dir, "benchmark"))
+    return without(docs, found.where(F.col("words") >= LEAST_PASSAGE_WORDS))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
