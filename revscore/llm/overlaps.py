@@ -9,7 +9,7 @@ An item shorter than a seed is found by the hash of all its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,8 +27,8 @@ WINDOW = 15
 SIMILARITY = 0.8
 
 
-def hashed_windows(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """(words of a window, hash of the window at each place): each mask, then all shorter windows."""
+def hashed_windows(words: np.ndarray, short: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """(words of a window, hash of the window at each place): each mask, then the sizes ``short``."""
     places = max(0, len(words) - SPAN + 1)
     for number, mask in enumerate(MASKS, 1):
         total = np.full(places, number, np.uint64)
@@ -36,15 +36,18 @@ def hashed_windows(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             total = (total + words[i:i + places]) * ODD
         yield SPAN, mix(total)
     total = np.full(len(words), len(MASKS) + 1, np.uint64)
-    for size in range(1, min(SPAN, len(words) + 1)):
+    for size in range(1, min(max(short, default=0), len(words)) + 1):
         total = (total[:len(words) - size + 1] + words[size - 1:]) * ODD
-        yield size, mix(total)
+        if size in short:
+            yield size, mix(total)
 
 
-def seeds(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+def seeds(rows: DataFrame, wanted: np.ndarray | None = None,
+          short: Collection[int] = range(1, SPAN)) -> DataFrame:
     """(id, at, seed, around) for the windows of (id, text) rows; only those in ``wanted`` if given.
 
-    Without ``wanted``, a window shorter than a seed counts only if it is the whole text.
+    Windows shorter than a seed are hashed in the sizes ``short``. Without ``wanted``, they count
+    only if they are the whole text.
 
     ``around`` holds the words from ``WINDOW`` - ``SPAN`` before the window to as many after it;
     positions beyond the text are 0.
@@ -60,7 +63,7 @@ def seeds(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
             lengths = np.diff(bounds)
             none = np.zeros(0, np.int64)
             out_row, out_at, out_seed = [none], [none], [none.view(np.uint64)]
-            for size, total in hashed_windows(words):
+            for size, total in hashed_windows(words, short):
                 places = np.arange(len(total)) if bitmap.value is None else np.flatnonzero(
                     may_hold(bitmap.value, total))
                 row = np.searchsorted(bounds, places, "right") - 1
@@ -84,19 +87,22 @@ def seeds(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text", item_col: str = "item_id",
                        item_text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """(id, item, doc_word, item_word, similarity): the best match of each document and item.
+    """(id, item, doc_word, item_word, similarity, words): the best match of each document and item.
 
     A match is a window of ``WINDOW`` words that agree in at least
     ``similarity`` of their places; the positions are where its seed begins.
     Of an item shorter than a window, its own words count; one shorter than a
-    seed matches wherever all its words stand in a row. Rows without
-    an id are left out, repeated rows count once, and equal matches give the
+    seed matches wherever all its words stand in a row. ``words`` is the number
+    of equal words, by which a caller can tell a passage from a common word or
+    phrase that is a whole item. Rows without an id are left out, repeated rows count once, and equal matches give the
     earliest position.
     """
     items = seeds(benchmark.select(F.col(item_col).cast("long"), item_text_col)
                   .dropna().distinct())
+    size = F.size(F.filter("around", lambda x: x != 0))
+    short = [r.size for r in items.select(size.alias("size")).where(F.col("size") < SPAN).distinct().collect()]
     hits = seeds(docs.select(F.col(id_col).cast("long"), text_col).dropna(),
-                 build_bitmap(items, "seed"))
+                 build_bitmap(items, "seed"), short)
     # A seed that recurs within a text needs one place only if its surroundings are equal too.
     hits = hits.join(items.select(F.col("id").alias("item"), F.col("at").alias("item_word"),
                                   "seed", F.col("around").alias("expected")), "seed")
@@ -105,9 +111,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     best = F.greatest(*(F.aggregate(F.slice("equal", s + 1, WINDOW), F.lit(0), lambda t, x: t + x)
                         for s in starts))
     covered = F.least(F.lit(WINDOW), F.size(F.filter("expected", lambda x: x != 0)))
-    return (hits.withColumn("equal", equal).withColumn("similarity", best / covered)
+    return (hits.withColumn("equal", equal).withColumns({"words": best, "similarity": best / covered})
             .where(F.col("similarity") >= similarity)
             .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))
-            .agg(F.min(F.struct(-F.col("similarity"), "at", "item_word")).alias("m"))
+            .agg(F.min(F.struct(-F.col("similarity"), "at", "item_word", "words")).alias("m"))
             .select(id_col, item_col, F.col("m.at").alias("doc_word"), "m.item_word",
-                    (-F.col("m.col1")).alias("similarity")))
+                    (-F.col("m.col1")).alias("similarity"), "m.words"))

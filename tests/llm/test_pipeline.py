@@ -14,3 +14,13 @@ def test_stages_over_odd_documents(spark, data_root):
         if name != pipeline.STAGES[-1][0]:
             assert docs.columns == columns
     assert sizes[1] > sizes[2] > sizes[3] == sizes[4] == sizes[5] > 0.7 * sizes[0]
+
+
+def test_a_common_word_as_item_drops_nothing(spark, documents, tmp_path):
+    """A one-word item and a whole question; only the document with the question goes."""
+    question = "which of these four rivers is the longest one in the north"
+    bench = spark.createDataFrame([(1, "yes"), (2, question)], "item_id long, text string")
+    bench.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents([(1, "yes it is"), (2, f"so {question} yes"), (3, "no"), (4, None)])
+    kept = pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4] and kept.columns == docs.columns
