@@ -257,35 +257,50 @@ def copies_in_blocks(blocks: DataFrame, length: int, keep_first: bool) -> DataFr
 
 
 def copies(columns: list[pa.Array], length: int, keep_first: bool) -> tuple:
-    """The rows of ``copies_in_blocks`` for whole blocks."""
+    """The rows of ``copies_in_blocks`` for whole blocks.
+
+    A stretch that comes more than twice is sorted twice. Its further copies are
+    repeated as a whole.
+    """
     *_, shared, ids, marks, begins, column = columns
-    column = column.to_pylist()
-    sizes = np.array([len(s) for s in column])
+    column, begin = column.to_pylist(), begins.to_numpy()
+    places = np.stack([ids.fill_null(np.iinfo(np.int64).min).to_numpy(), marks.to_numpy(), begin])
+    rank = np.unique(places, axis=1, return_inverse=True)[1].reshape(-1)  # equal for repeated rows
+    seen: dict = {}
+    again = np.zeros(len(column), bool)
+    for row in np.argsort(rank, kind="stable").tolist():
+        earlier = seen.setdefault(column[row], [])
+        if rank[row] not in earlier:
+            again[row] = len(earlier) == 2
+            if not again[row]:
+                earlier.append(rank[row])
+    whole, sorted_rows = np.flatnonzero(again), np.flatnonzero(~again)
+    own = [column[i] for i in sorted_rows]
+    sizes = np.array([len(s) for s in own])
     passages, offsets = sizes - length + 1, np.cumsum(sizes) - sizes
-    row = np.repeat(np.arange(len(column)), passages)
+    row = np.repeat(np.arange(len(own)), passages)
     inside = np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)
-    text, starts, order = np.frombuffer(b"".join(column), np.uint8), offsets[row] + inside, None
-    begin = begins.to_numpy()
-    if keep_first:  # by id; a repeated row is no earlier copy of itself
-        own = np.stack([ids.fill_null(np.iinfo(np.int64).min).to_numpy(), marks.to_numpy(), begin])
-        rank = np.unique(own, axis=1, return_inverse=True)[1].reshape(-1)
-        order = rank[row] << 32 | inside
+    text, starts = np.frombuffer(b"".join(own), np.uint8), offsets[row] + inside
+    order = rank[sorted_rows][row] << 32 | inside if keep_first else None
     best, source = previous_factors(text, starts, length, order)
     repeated = best >= length
-    single = np.flatnonzero(~repeated & shared.to_numpy(zero_copy_only=False)[row])
+    single = np.flatnonzero(~repeated & shared.to_numpy(zero_copy_only=False)[sorted_rows][row])
     if not keep_first:
         repeated[source[repeated]] = True
     edges = np.flatnonzero(repeated & np.concatenate([[True], ~repeated[:-1] | (row[1:] != row[:-1])]))
     ends = np.flatnonzero(repeated & np.concatenate([~repeated[1:] | (row[1:] != row[:-1]), [True]]))
     first, last = np.append(edges, single), np.append(ends, single)
-    rows, hashes = pa.array(row[first]), [None, None]
+    hashes = [np.zeros(0, np.int64)] * 2
     if len(single):
         hashes = [string_hashes(text, length, int(ODD) + 2 * i)[starts[single]].view(np.int64)
                   for i in range(2)]
-    hashes = [pa.concat_arrays([pa.nulls(len(edges), pa.int64()), pa.array(h if len(single) else [],
-                                                                            pa.int64())]) for h in hashes]
-    return (ids.take(rows), marks.take(rows), begin[row[first]] + inside[first],
-            begin[row[last]] + inside[last] + length, *hashes)
+    rows = np.concatenate([whole, sorted_rows[row[first]]])
+    begin_in = np.concatenate([np.zeros(len(whole), np.int64), inside[first]])
+    end_in = np.concatenate([[len(column[i]) for i in whole], inside[last] + length]).astype(np.int64)
+    none = pa.nulls(len(whole) + len(edges), pa.int64())
+    taken = pa.array(rows)
+    return (ids.take(taken), marks.take(taken), begin[rows] + begin_in, begin[rows] + end_in,
+            *(pa.concat_arrays([none, pa.array(h, pa.int64())]) for h in hashes))
 
 
 def repeated_passages(docs: DataFrame, length: int, gram: int, keep_first: bool) -> DataFrame:
