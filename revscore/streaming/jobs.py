@@ -133,11 +133,11 @@ def document_intake(spark: SparkSession, stream: DataFrame, out_root: str, delay
     """Take in documents from a stream that repeats some of them, and keep each once.
 
     ``<out_root>/documents`` gets one part per micro-batch, in folders by period of
-    ``time``. The keys of documents not more than ``delay`` seconds older than the latest one seen
-    are remembered in ``<out_root>/recent``; a batch is compared with them alone. Only
-    documents that are older, or have no time, may have been forgotten. They are looked
-    up among the stored documents of their own periods, which is where a copy would be. So
-    memory is bounded by the delay, and the result doesn't depend on it.
+    ``time``. The keys of documents not more than ``delay`` seconds older than the latest
+    one seen are remembered in ``<out_root>/recent``, and a batch is compared with them.
+    Only documents that are older, or have no time, may have been forgotten. They are
+    looked up among the stored documents of their own periods, where a copy would be. So
+    what is remembered is bounded by the delay, and the result doesn't depend on it.
 
     Each part is moved into place when it is whole, and a batch that is repeated
     after a stop finds its part there. Returns the table without the folder columns.
@@ -166,8 +166,8 @@ def document_intake(spark: SparkSession, stream: DataFrame, out_root: str, delay
                 there = there | F.col("period").isNull() if None in periods else there
                 known = stored().where(there & (F.col("batch") < number)).select(key)
                 rows = rows.join(known, key, "left_anti")
-        new = write_once(rows.select(*stream.columns, "period").hint("rebalance", "period"), f"{documents}/batch={number}",
-                         partition_by=["period"])
+        new = write_once(rows.select(*stream.columns, "period").hint("rebalance", "period"),
+                         f"{documents}/batch={number}", partition_by=["period"])
         seen = new.select(key, F.col(time).cast("long").alias("at"))
         seen = seen.union(before) if number > 0 else seen
         latest = seen.agg(F.max("at")).first()[0]
