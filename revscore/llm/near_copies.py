@@ -9,12 +9,13 @@ places of the sketch in them, differ by no more than the edits allowed. An
 alignment within a band decides. Equal texts are collapsed first, so copies
 never multiply.
 
-Each group of candidates is first compared with two of its texts, which links
-nearly all copies. Where a group still holds several classes, the rest is compared
-in blocks of bounded size: only pairs of texts from different classes whose
-words can be turned into each other by the edits allowed leave a block. So a
-large group of copies costs a few comparisons per text, and a passage that many
-texts share does not make a row for each pair of them.
+Each text first meets the others of its largest group of candidates, in blocks of
+bounded size, until it is linked. That settles nearly all copies without a row for any
+pair. Where groups still hold several classes, the same is done in each text's smallest
+such group. What is left is compared in full, block by block: only pairs of texts from different
+classes whose words can be turned into each other by the edits allowed leave a
+block. So a large group of copies costs a few comparisons per text, and a
+passage that many texts share does not make a row for each pair of them.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscore.llm.batches import map_columns, stored, texts
+from revscore.llm.batches import map_columns, stored, stream_columns, texts
 from revscore.llm.bitmap import build_bitmap, may_hold
 from revscore.llm.components import components
 from revscore.llm.word_hashes import ODD, mix, shingles, word_hashes
@@ -235,27 +236,89 @@ def linked(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     return map_columns(sides.select("a", "b", "of_a", "of_b"), "a binary, b binary", make)
 
 
-def pairs_with_pivots(members: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of digests of each text and two texts of its group, if they may be alike.
+def classes_in_block(blocks: np.ndarray, known: list, words: list[np.ndarray], similarity: float
+                     ) -> np.ndarray:
+    """For each text, the number of the first text of its class among those of its block.
 
-    ``members`` has (key, digest, n_words, begins).
+    Texts with the same ``known`` class need no comparison. The texts of a block
+    meet one of them first, then one more, two more, four more and so on, and
+    only those that are still in another class. So most copies are aligned a few times.
     """
-    text = F.struct("digest", "n_words", "begins")
-    pivots = members.groupBy("key").agg(F.array(F.min(text), F.max(text)).alias("pivots"))
-    most = F.greatest("n_words", "p.n_words") * (1 - similarity) + 1e-9
-    return (members.join(pivots, "key").withColumn("p", F.explode("pivots"))
-            .where((F.col("digest") != F.col("p.digest"))
-                   & (F.abs(F.col("n_words") - F.col("p.n_words")) <= most)
-                   & (F.abs(F.col("begins") - F.col("p.begins")) <= most))
-            .select(F.least("p.digest", "digest").alias("a"),
-                    F.greatest("p.digest", "digest").alias("b")).distinct())
-
-
-def roots(members: DataFrame, links: DataFrame) -> DataFrame:
-    """(digest, root) of every member; one without links is its own root."""
-    found = components(links).withColumnRenamed("node", "digest")
-    return stored(members.select("digest").distinct().join(found, "digest", "left").select(
-        "digest", F.coalesce("root", "digest").alias("root")))
+    first_of: dict = {}
+    root = np.array([first_of.setdefault(pair, i) for i, pair in enumerate(zip(blocks.tolist(), known))])
+    lengths = np.array([len(w) for w in words])
+    cells = np.stack([np.bincount(w >> np.uint32(26), minlength=CELLS) for w in words]).astype(np.int32)
+    edges = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1), len(blocks)]
+    spans, met, step = list(zip(edges, edges[1:])), 0, 1
+    while spans := [(a, b) for a, b in spans if b - a > met + 1 and (root[a:b] != root[a]).any()]:
+        found = []
+        for a, b in spans:
+            i, j = np.arange(a + met, min(a + met + step, b))[:, None], np.arange(a + met + 1, b)
+            most = np.maximum(lengths[i], lengths[j]) * (1 - similarity) + 1e-9
+            x, y = np.nonzero((j > i) & (root[i] != root[j]) & (abs(lengths[i] - lengths[j]) <= most))
+            moved = np.abs(cells[i[x, 0]] - cells[j[y]]).sum(axis=1)
+            near = moved <= 2 * most[x, y]
+            found.append(np.stack([i[x[near], 0], j[y[near]], most[x, y][near].astype(np.int64)]))
+        first, second, most = np.concatenate(found, axis=1)
+        near = near_pairs([words[i] for i in first], [words[j] for j in second], most)
+        for i, j in zip(root[first[near]], root[second[near]]):
+            while root[i] != i:
+                i = root[i]
+            while root[j] != j:
+                j = root[j]
+            root[max(i, j)] = min(i, j)
+        while (root[root] != root).any():
+            root = root[root]
+        met, step = met + step, met + step
+    return root
+
+
+def met_in_groups(members: DataFrame, words: DataFrame, similarity: float, choose) -> DataFrame:
+    """(root, joined): classes and the one that each was found to belong to, within one group.
+
+    ``members`` has (key, n, digest, n_words, root), ``n`` being the size of the
+    group. Each text goes to one of its groups, picked by ``choose`` (``F.max``: the
+    largest), and large groups are dealt into blocks: fewer texts each if they are long.
+    """
+    length = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n_words") / LONG_WORDS)))
+    parts = F.ceil(F.col("n") * F.pow(F.lit(2), length) / BLOCK_TEXTS).cast("long")
+    rows = (members.groupBy("digest").agg(choose(F.struct("n", "key", "n_words", "root")).alias("m"))
+            .select("digest", "m.*")
+            .withColumn("block", F.xxhash64("key", length, F.pmod(F.xxhash64("digest", "key"), parts)))
+            .join(words, "digest").select("block", "root", "words")
+            .repartition("block").sortWithinPartitions("block"))
+
+    def process(steps):
+        def settle(blocks, known, words):
+            own = classes_in_block(np.array(blocks), known, [np.frombuffer(w, np.uint32) for w in words],
+                                   similarity)
+            return known, [known[i] for i in own]
+
+        held: tuple[list, ...] = ([], [], [])  # the last block goes on in the next step
+        for columns in steps:
+            held = tuple(h + c.to_pylist() for h, c in zip(held, columns))
+            cut = held[0].index(held[0][-1])
+            if cut:
+                yield settle(*(h[:cut] for h in held))
+                held = tuple(h[cut:] for h in held)
+        if held[0]:
+            yield settle(*held)
+
+    return stream_columns(rows, "root binary, joined binary", process)
+
+
+def contracted(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """(digest, root) of ``classes`` after joining the classes that ``links`` (a, b) of roots connect."""
+    found = components(links).select(F.col("node").alias("root"), F.col("root").alias("joined"))
+    return stored(classes.join(found, "root", "left").select(
+        "digest", F.coalesce("joined", "root").alias("root")))
+
+
+def mixed_groups(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members, with their root, of groups that hold texts of several classes."""
+    members = members.join(classes, "digest")
+    mixed = members.groupBy("key").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
+    return members.join(mixed, "key", "left_semi")
 
 
 def pairs_in_groups(members: DataFrame, similarity: float) -> DataFrame:
@@ -314,17 +377,22 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .select("digest", "mark", "n_words", F.posexplode("keys").alias("i", "key"), "places")
             .withColumn("begins", F.expr("places[i]")).drop("i", "places"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(keys.join(shared, "key", "left_semi"))
+    members = stored(keys.join(shared, "key"))
     words = stored(words_of(docs, build_bitmap(members, "mark")))
-    links = stored(linked(pairs_with_pivots(members, similarity), words, similarity))
-    classes = roots(members, links)
-    members = members.join(classes, "digest")
-    mixed = members.groupBy("key").agg((F.min("root") != F.max("root")).alias("mixed"))
+    classes = stored(met_in_groups(members.withColumn("root", F.col("digest")), words, similarity, F.max)
+                     .toDF("digest", "root"))
+    rest = stored(mixed_groups(members, classes))
+    links = stored(met_in_groups(rest, words, similarity, F.min).where("root != joined")
+                   .toDF("a", "b").distinct())
+    if not links.isEmpty():
+        classes = contracted(classes, links)
+        rest = stored(mixed_groups(members, classes))
     cells = rows.where("digest is not null").select("digest", "cells").dropDuplicates(["digest"])
-    rest = stored(members.join(mixed.where("mixed"), "key", "left_semi").join(cells, "digest"))
-    more = stored(linked(pairs_in_groups(rest, similarity), words, similarity))
+    more = stored(linked(pairs_in_groups(rest.join(cells, "digest"), similarity), words, similarity))
     if not more.isEmpty():
-        classes = roots(members, links.union(more))
+        root_a, root_b = (classes.toDF(side, f"root_{side}") for side in "ab")
+        classes = contracted(classes, more.join(root_a, "a").join(root_b, "b").select(
+            F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
 
     rows = rows.select("id", "digest")
     rows = rows.join(classes, "digest", "left").select(

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from revscore.llm.components import components
-from revscore.llm.near_copies import edits_within, near_copy_classes, near_pairs
+from revscore.llm.near_copies import classes_in_block, edits_within, near_copy_classes, near_pairs
 
 
 def edit_distance(a, b):
@@ -97,3 +97,22 @@ def test_odd_rows(documents):
                                         (None, None)])).collect()
     assert sorted((r.doc_id or 0, r.class_id or 0) for r in rows) == [
         (0, 0), (0, 0), (0, 5), (5, 5), (5, 5)]
+
+
+def test_classes_within_blocks_equal_brute_force():
+    rng, words, blocks = np.random.default_rng(5), [], []
+    for block in range(12):
+        base = rng.integers(0, 2**32, 40, dtype=np.uint32)
+        for _ in range(int(rng.integers(1, 40))):
+            text = base.copy()
+            text[rng.random(40) < rng.choice([0.02, 0.1, 0.3])] = rng.integers(0, 2**32, dtype=np.uint32)
+            words.append(text)
+            blocks.append(block)
+    expected = list(range(len(words)))
+    for i in range(len(words)):
+        for j in range(i):
+            if blocks[i] == blocks[j] and edits_within(words[i].tolist(), words[j].tolist(), 8):
+                a, b = sorted((expected[i], expected[j]))
+                expected = [a if e == b else e for e in expected]
+    known = [bytes([i % 256, i // 256]) for i in range(len(words))]
+    assert classes_in_block(np.array(blocks), known, words, 0.8).tolist() == expected
