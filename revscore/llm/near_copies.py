@@ -12,7 +12,7 @@ never multiply.
 Each text first meets the others of its largest group of candidates, in blocks of
 bounded size, until it is linked. That settles nearly all copies without a row for any
 pair. Where groups still hold several classes, the same is done in each text's smallest
-such group. What is left is compared in full, block by block: only pairs of texts from different
+such group, then in the largest again with other blocks. What is left is compared in full, block by block: only pairs of texts from different
 classes whose words can be turned into each other by the edits allowed leave a
 block. So a large group of copies costs a few comparisons per text, and a
 passage that many texts share does not make a row for each pair of them.
@@ -44,7 +44,7 @@ BLOCK_TEXTS = 500
 LONG_WORDS = 2000
 PAIRS_ALIGNED = 250
 #: Cells in which the words of a text are counted.
-CELLS = 64
+CELLS = 256
 
 
 def sketch_keys(words: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ def mark(digested: bytes | None) -> int | None:
 
 def cell_counts(words: np.ndarray) -> bytes:
     """How many words fall into each cell, up to 255. An edit changes at most two counts by one."""
-    return np.minimum(np.bincount(words >> np.uint64(58), minlength=CELLS), 255).astype(
+    return np.minimum(np.bincount(words.astype(np.uint32) % CELLS, minlength=CELLS), 255).astype(
         np.uint8).tobytes()
 
 
@@ -247,7 +247,7 @@ def classes_in_block(blocks: np.ndarray, known: list, words: list[np.ndarray], s
     first_of: dict = {}
     root = np.array([first_of.setdefault(pair, i) for i, pair in enumerate(zip(blocks.tolist(), known))])
     lengths = np.array([len(w) for w in words])
-    cells = np.stack([np.bincount(w >> np.uint32(26), minlength=CELLS) for w in words]).astype(np.int32)
+    cells = np.stack([np.bincount(w % CELLS, minlength=CELLS) for w in words]).astype(np.int32)
     edges = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1), len(blocks)]
     spans, met, step = list(zip(edges, edges[1:])), 0, 1
     while spans := [(a, b) for a, b in spans if b - a > met + 1 and (root[a:b] != root[a]).any()]:
@@ -284,7 +284,7 @@ def met_in_groups(members: DataFrame, words: DataFrame, similarity: float, choos
     parts = F.ceil(F.col("n") * F.pow(F.lit(2), length) / BLOCK_TEXTS).cast("long")
     rows = (members.groupBy("digest").agg(choose(F.struct("n", "key", "n_words", "root")).alias("m"))
             .select("digest", "m.*")
-            .withColumn("block", F.xxhash64("key", length, F.pmod(F.xxhash64("digest", "key"), parts)))
+            .withColumn("block", F.xxhash64("key", length, F.pmod(F.xxhash64("digest", "root"), parts)))
             .join(words, "digest").select("block", "root", "words")
             .repartition("block").sortWithinPartitions("block"))
 
@@ -382,11 +382,12 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = stored(met_in_groups(members.withColumn("root", F.col("digest")), words, similarity, F.max)
                      .toDF("digest", "root"))
     rest = stored(mixed_groups(members, classes))
-    links = stored(met_in_groups(rest, words, similarity, F.min).where("root != joined")
-                   .toDF("a", "b").distinct())
-    if not links.isEmpty():
-        classes = contracted(classes, links)
-        rest = stored(mixed_groups(members, classes))
+    for choose in (F.min, F.max):
+        links = stored(met_in_groups(rest, words, similarity, choose).where("root != joined")
+                       .toDF("a", "b").distinct())
+        if not links.isEmpty():
+            classes = contracted(classes, links)
+            rest = stored(mixed_groups(members, classes))
     cells = rows.where("digest is not null").select("digest", "cells").dropDuplicates(["digest"])
     more = stored(linked(pairs_in_groups(rest.join(cells, "digest"), similarity), words, similarity))
     if not more.isEmpty():
