@@ -37,7 +37,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-copies."""
+    """Keep the document with the smallest id of each class of near-copies.
+
+    Ids are meant to be unique: rows that repeat this id all stay.
+    """
     return without(docs, near_copy_classes(docs).where("doc_id != class_id"))
 
 
