@@ -64,6 +64,24 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet",
     return spark.read.format(fmt).schema(df.schema).load(path)
 
 
+def draft_parts(df: DataFrame, path: str, column: str) -> str:
+    """Write one part per value of ``column``, hidden beside ``path``, for :func:`publish_part`."""
+    return _write_hidden(df.repartition(column), path, "parquet", [column])
+
+
+def publish_part(spark: SparkSession, draft: str, path: str, part: str) -> None:
+    """Move ``part`` of a draft under ``path`` unless that was done before.
+
+    A part without rows becomes an empty folder.
+    """
+    if is_written(spark, f"{path}/{part}"):
+        return
+    if is_written(spark, f"{draft}/{part}"):
+        _move(spark, f"{draft}/{part}", f"{path}/{part}")
+    else:
+        make_folder(spark, f"{path}/{part}")
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
                   partition_by: Sequence[str] = ()) -> DataFrame:
     """Put ``df`` in the place of the table at ``path``, whole, and return what is stored.

@@ -1,5 +1,6 @@
 """Jobs write ordinary tables: a new run sees new input, a restarted one repeats nothing."""
 
+import shutil
 import tempfile
 
 import pytest
@@ -79,6 +80,38 @@ def test_paged_and_yearly_jobs_equal_one_full_computation(spark, sf001):
     assert {r.asin: r.score_count for r in yearly.collect()} == allp
 
 
+def test_pages_are_scored_together_and_continue_after_a_stop(spark, small_words):
+    """Made-up reviews: one product spans several pages, and one page has no scored review."""
+    rows = [(i, "good" if i % 3 else "bad thing", None if 8 <= i < 12 else "nice", f"p{min(i // 12, 1)}", 1.0 * (i % 5))
+            for i in range(40)]
+    reviews = spark.createDataFrame(rows, "id long, review_text string, title string, asin string, overall double")
+    products = spark.createDataFrame([("p0", "a", "b"), ("p1", "c", None)], "id string, title string, description string")
+
+    def pages(out):
+        tables = [sorted(map(tuple, spark.read.parquet(f"{out}/{t}").select("page", *c).collect()))
+                  for t, c in (("scored_reviews", ["id"]), ("product_scores", ["id", "score_count", "score_sum"]))]
+        return tables[0], [(*r[:3], round(r[3], 9)) for r in tables[1]]
+
+    started = []
+    tracker = spark.sparkContext.statusTracker()
+    for at_once in (100, 4):
+        out = tempfile.mkdtemp(prefix="revscore-pages-")
+        spark.sparkContext.setJobGroup(out, "pages")
+        jobs.paged_incremental_scoring(spark, reviews, products, small_words, out, 4, at_once)
+        started.append((len(tracker.getJobIdsForGroup(out)), pages(out), out))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert started[0][1] == started[1][1] and started[0][0] < started[1][0]
+    assert len(started[0][1][0]) == 40 and {p for p, *_ in started[0][1][1]} == set(range(10))
+
+    whole = started[0][2]
+    stopped = tempfile.mkdtemp(prefix="revscore-pages-")
+    for table, n in (("pages", None), ("scored_reviews", 6), ("product_scores", 5)):
+        shutil.copytree(f"{whole}/{table}", f"{stopped}/{table}", ignore=lambda _, names: [
+            x for x in names if n and x.startswith("page=") and int(x[5:]) >= n])
+    jobs.paged_incremental_scoring(spark, reviews, products, small_words, stopped, 4, 100)
+    assert pages(stopped) == started[0][1]
+
+
 def test_job_scoring_plan_shuffles_review_rows_only(spark, sf001):
     import re
     words = catalog.word_lists(spark, sf001)
