@@ -61,6 +61,9 @@ MANY_QUESTIONS = 0.96
 NORMALIZE_ALPHA = 15.0
 SUM_DECIMALS = 9
 
+#: Reviews that one task scores, about.
+REVIEWS_PER_PARTITION = 5000
+
 SENTENCE_KEY = ["id", "field", "sent_pos"]
 TOKEN_ORDER = ["piece_pos", "tok_in_piece", "sub_pos"]
 
@@ -73,20 +76,22 @@ def _whole_sentence():
     return _sentence_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def scoring_partitions(spark) -> int:
-    """Partitions for id-partitioned review rows.
+def scoring_partitions(spark, n_reviews: int = 0) -> int:
+    """Partitions for ``n_reviews`` id-partitioned review rows.
 
-    Fixed rather than left to adaptive coalescing: a review row becomes tens of
-    token rows after the shuffle, so shuffled bytes understate the work. At
-    least the configured shuffle partitions and twice the default parallelism.
+    Not left to adaptive coalescing: a review row becomes tens of token rows
+    after the shuffle, so shuffled bytes understate the work. At least the
+    configured shuffle partitions and twice the default parallelism, and enough
+    that a task's memory does not grow with the number of reviews.
     """
     conf = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(conf, 2 * spark.sparkContext.defaultParallelism)
+    return max(conf, 2 * spark.sparkContext.defaultParallelism,
+               -(-n_reviews // REVIEWS_PER_PARTITION))
 
 
 def partition_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Hash-partition on the id."""
-    return df.repartition(scoring_partitions(df.sparkSession), id_col)
+    return df.repartition(scoring_partitions(df.sparkSession, df.count()), id_col)
 
 
 def prepare_reviews(reviews: DataFrame, id_col: str = "id", text_col: str = "review_text",

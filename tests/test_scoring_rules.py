@@ -142,3 +142,9 @@ def test_word_lists_with_short_lines_parse_whole(spark):
 def test_reviews_are_always_dealt_into_the_scoring_partitions(spark):
     dealt = scoring.partition_by_id(spark.range(100).repartition(3, "id"))
     assert dealt.rdd.getNumPartitions() == scoring.scoring_partitions(spark) != 3
+
+
+def test_more_reviews_get_more_partitions(spark):
+    from revscore.operators.scoring import REVIEWS_PER_PARTITION, partition_by_id
+    few, many = (partition_by_id(spark.range(n * REVIEWS_PER_PARTITION)).rdd.getNumPartitions() for n in (1, 50))
+    assert few < 50 <= many
