@@ -29,11 +29,15 @@ class BoostedTrees:
 
 
 def train(samples: DataFrame, trees: int = 10, depth: int = 4) -> BoostedTrees | None:
-    """Fit on (features array<double>, label double); None unless both classes occur."""
+    """Fit on (features array<double>, label double); None unless both classes occur.
+
+    With a column ``n``, a row stands for so many equal ones.
+    """
     if len(samples.select("label").distinct().take(2)) < 2:
         return None
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=32, seed=7).fit(
-        samples.select(array_to_vector("features").alias("features"), F.col("label")))
+    n = F.col("n") if "n" in samples.columns else F.lit(1)
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=32, seed=7, weightCol="n").fit(
+        samples.select(array_to_vector("features").alias("features"), "label", n.cast("double").alias("n")))
     nodes: list[list[float]] = []
 
     def add(node, weight: float) -> int:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,8 +21,6 @@ from revscore.llm.batches import map_columns, stored, texts
 from revscore.llm.boosted_trees import BoostedTrees, train
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the trees learn from, about.
-TRAINING_DOCUMENTS = 20_000
 #: Share of right finds that a kind's threshold must keep on rows not trained on.
 PRECISION = 0.98
 
@@ -171,9 +170,31 @@ class Detector:
         return plain, sorted(plain + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def train_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   documents: int = TRAINING_DOCUMENTS) -> Detector:
-    """Learn from about ``documents`` texts, chosen by a hash of their ids.
+def calibrated(trees: BoostedTrees, samples: DataFrame) -> dict[str, float]:
+    """For each kind, the lowest score from which on ``PRECISION`` of the samples are right."""
+    shared = samples.sparkSession.sparkContext.broadcast(trees)
+
+    def make():
+        def score(features, *others):
+            rows = features.flatten().to_numpy().reshape(len(features), -1)
+            return shared.value.probability(rows), *others
+        return score
+
+    # Trees give few different scores, so these sums are small however many samples there are.
+    scores = (map_columns(samples.select("features", "kind", "label", "n"),
+                          "score double, kind string, label double, n long", make)
+              .groupBy("kind", "score").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right"))
+              .toPandas().sort_values("score", ascending=False))
+    thresholds = {}
+    for kind, own in scores.groupby("kind"):
+        good = own.score[(own.right > 0) & (own.right.cumsum() >= PRECISION * own.n.cumsum())]
+        if len(good):
+            thresholds[kind] = max(0.5, float(good.min()))
+    return thresholds
+
+
+def train_detector(docs: DataFrame, text_col: str = "text") -> Detector:
+    """Learn from all texts. Equal examples are counted, not repeated.
 
     A proposed span is a right one where a pattern found the same span.
     One that overlaps a find in part is wrong, which teaches where a find ends.
@@ -182,17 +203,12 @@ def train_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     span that only looks like one of these may be right or wrong, so it is left
     out. A kind without finds gets no threshold: nothing is added.
     """
-    share = min(1.0, documents / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
-
     def make():
         def label(column):
-            rows, labels, kinds, folds, shapes, made = [], [], [], [], [], []
+            found = Counter()
 
-            def put(row, label, kind, fold, form, rewritten):
-                for side, value in zip((rows, labels, kinds, folds, shapes, made),
-                                       (row, label, kind, fold, form, rewritten)):
-                    side.append(value)
+            def put(row, *others):
+                found[tuple(row), *others] += 1
 
             for text in texts(column):
                 fold = zlib.crc32(text.encode("utf-8", "replace")) % 4
@@ -213,26 +229,17 @@ def train_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         row = features(before + form + after, len(before), len(before + form), kind)
                         if not (row[-1] or row[-2]):
                             put(row, 1.0, kind, fold, shape(form, kind), True)
-            return rows, labels, kinds, folds, shapes, made
+            return *(zip(*found) if found else [()] * 6), found.values()
         return label
 
-    samples = stored(map_columns(chosen.select(text_col),
-                                 "features array<double>, label double, kind string, fold int, "
-                                 "shape string, made boolean", make))
+    samples = map_columns(docs.select(text_col), "features array<double>, label double, kind string, "
+                          "fold int, shape string, made boolean, n long", make)
+    samples = stored(samples.groupBy(samples.columns[:-1]).agg(F.sum("n").alias("n")))
     lookalikes = samples.where("made").select("kind", "shape", F.lit(0.0).alias("label")).distinct()
     samples = stored(samples.join(lookalikes, ["kind", "shape", "label"], "left_anti")
-                     .select("features", "label", "kind", "fold"))
+                     .groupBy("features", "label", "kind", "fold").agg(F.sum("n").alias("n")))
     trees = train(samples.where("fold != 0"))
-    thresholds = {}
-    if trees:
-        rows = samples.where("fold = 0").toPandas()
-        for kind, own in rows.groupby("kind"):
-            scores = trees.probability(np.array(own.features.tolist()))
-            for threshold in sorted(set(scores[own.label == 1])):
-                if own.label[scores >= threshold].mean() >= PRECISION:
-                    thresholds[kind] = max(0.5, float(threshold))
-                    break
-    return Detector(trees, thresholds)
+    return Detector(trees, calibrated(trees, samples.where("fold = 0")) if trees else {})
 
 
 def redacted(text: str, spans: list[tuple[int, int, str]]) -> str:

@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from revscore.llm import personal_data as P
 
 # All addresses and numbers here are made up for the tests.
@@ -82,3 +84,13 @@ def test_nothing_to_learn_from(documents):
     row = P.find_personal_data(docs, P.train_detector(docs)).first()
     assert row.found == row.spans and row.spans[0].kind == "email"
     assert P.train_detector(documents([])).trees is None
+
+
+def test_trees_learn_from_every_text(spark, monkeypatch):
+    """Made-up numbers: the counted examples are those of all texts, equal ones included."""
+    learned = []
+    monkeypatch.setattr(P, "train", lambda samples: learned.append(samples.agg(F.sum("n")).first()[0]))
+    for n in (1000, 30_000):
+        P.train_detector(spark.range(n).select(
+            F.format_string("call +49 30 123456%d now", F.col("id") % 10).alias("text")))
+    assert learned[1] == 30 * learned[0] > 0
