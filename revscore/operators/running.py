@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revscore.session import materialize
+from revscore.session import job_location, materialize
+from revscore.sources.sinks import write_once
 
 
 def in_ranges(df: DataFrame, key: str, time: str, ranges: int | None = None) -> DataFrame:
@@ -62,7 +63,9 @@ def review_bursts(scored: DataFrame, part: int = 10, least: int = 4, ranges: int
     of the run and other_polarity of all other reviews of the product, also of those
     without a time.
     """
-    rows = scored.where(F.col("asin").isNotNull()).select("asin", "review_time", "polarity")
+    # Stored, as three passes read these rows, and scoring them costs far more than the passes.
+    rows = write_once(scored.where(F.col("asin").isNotNull()).select("asin", "review_time", "polarity"),
+                      job_location(scored.sparkSession, "review_bursts"))
     products = rows.groupBy("asin").agg(
         F.count("review_time").alias("count"), F.min("review_time").cast("bigint").alias("first"),
         F.max("review_time").cast("bigint").alias("last"), F.sum("polarity").alias("all_sum"),

@@ -58,3 +58,18 @@ def test_bursts(reviews, ranges):
     assert len(want) > 5 and got.keys() == want.keys()
     for key, values in want.items():
         assert got[key] == pytest.approx(values)
+
+
+def test_reviews_are_scored_once_for_bursts(spark, reviews):
+    from pyspark.sql import functions as F
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(polarity):
+        scored.add(1)
+        return polarity
+
+    rows = reviews.where("asin IS NOT NULL")
+    n = rows.count()
+    running.review_bursts(rows.withColumn("polarity", score("polarity"))).collect()
+    assert scored.value == n
