@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revscore.operators.scoring import raw_tokens, tokenize
+from revscore.session import job_location
+from revscore.sources.sinks import write_once
 from revscore.sources.wordlists import LIST_NAMES, WordLists
 
 
@@ -60,9 +62,11 @@ def word_list_use(segments: DataFrame, words: WordLists) -> DataFrame:
     A key is used if the scorer ever finds it where it looks that list up:
     emoticons among the pieces between spaces, slang among the tokens before
     slang is replaced, lexicon and negations among the lower-cased final tokens,
-    modifiers there too, also as written. ``segments`` are the scorer's.
+    modifiers there too, also as written. ``segments`` are the scorer's. The distinct
+    final tokens are stored, so that the lists share one pass over the texts.
     """
-    tokens = tokenize(segments, words).where(~F.col("masked")).select("token").distinct()
+    tokens = write_once(tokenize(segments, words).where(~F.col("masked")).select("token").distinct(),
+                        job_location(segments.sparkSession, "review_vocabulary"))
     lower = tokens.select(F.lower("token").alias("token"))
     places = {
         "lexicon": (words.lexicon, lower),

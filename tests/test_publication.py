@@ -131,3 +131,13 @@ def test_used_keys_of_every_list(spark):
     assert sorted(map(tuple, word_list_coverage(use).collect())) == [
         ("emoticons", 3, 2, 2 / 3), ("lexicon", 4, 2, 0.5), ("modifiers", 3, 1, 1 / 3), ("negations", 0, 0, None),
         ("slang", 2, 1, 0.5)]
+
+
+def test_word_lists_share_one_pass_over_final_tokens(spark, small_words):
+    reviews = spark.createDataFrame([(1, "Good luv :)", "Not nice")], "id long, review_text string, title string")
+    use = word_list_use(Scorer(small_words).segments(prepare_reviews(reviews)), small_words)
+    plan = use._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan  # final tokens take windows, and they are stored by now
+    assert {(r.list, r.token) for r in use.where("used").collect()} == {
+        ("lexicon", "good"), ("lexicon", "nice"), ("lexicon", "love"), ("emoticons", ":)"), ("slang", "luv"),
+        ("negations", "not")}
