@@ -234,8 +234,8 @@ def _negation_factor(d: int, p1: Column, p2: Column, p3: Column) -> Column:
 def score_tokens(tokens: DataFrame, words: WordLists) -> DataFrame:
     """Valence of every token after rules 1-4.
 
-    Adds ``tok_pos`` (position among the kept tokens), ``token_lower`` and
-    ``valence``.
+    Adds ``tok_pos`` (position among the kept tokens), ``token_lower``, ``listed``
+    (whether the lexicon, the modifiers or the negations hold it) and ``valence``.
     """
     vocab = words.lookup
     exact_mods = words.modifiers.select(F.col("token"), F.lit(True).alias("is_mod_exact"))
@@ -247,6 +247,7 @@ def score_tokens(tokens: DataFrame, words: WordLists) -> DataFrame:
         *[c for c in t.columns if c not in ("in_lexicon", "is_negation", "mod_scalar",
                                              "valence", "is_mod_exact")],
         (F.coalesce("in_lexicon", F.lit(False)) & live).alias("in_lex"),
+        F.col("in_lexicon").isNotNull().alias("listed"),
         F.when(live, F.col("valence")).alias("lex_valence"),
         F.when(live, F.col("mod_scalar")).alias("mod_scalar"),
         (live & (F.coalesce("is_negation", F.lit(False)) | (F.col("token_lower") == "n't"))).alias("neg"),
@@ -311,12 +312,14 @@ def compound(valence_sum: Column, amp: Column) -> Column:
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), norm)))
 
 
-def _sentence_sums(scored_tokens: DataFrame) -> DataFrame:
+def _sentence_sums(scored_tokens: DataFrame, gathered: Column | None = None) -> DataFrame:
+    more = [] if gathered is None else [F.collect_set(gathered).alias("gathered")]
     return scored_tokens.groupBy(*SENTENCE_KEY).agg(
         F.round(F.sum("valence"), SUM_DECIMALS).alias("valence_sum"),
         F.max("n_sentences").alias("n_sentences"),
         F.max("n_excl").alias("n_excl"),
         F.max("n_quest").alias("n_quest"),
+        *more,
     )
 
 
@@ -329,9 +332,13 @@ def _merge_by_sentence(*parts: DataFrame) -> DataFrame:
     """
     cols = ["valence_sum", "n_sentences", "n_excl", "n_quest", "masked_excl", "masked_quest",
             "has_tokens"]
+    types = {"has_tokens": "boolean", "valence_sum": "double", "gathered": "array<string>"}
+    more = []
+    if "gathered" in parts[0].columns:
+        cols.append("gathered")
+        more.append(F.flatten(F.collect_list("gathered")).alias("gathered"))
     aligned = [p.select(*SENTENCE_KEY, *[(F.col(c) if c in p.columns else F.lit(None)).cast(
-        "boolean" if c == "has_tokens" else "double" if c == "valence_sum" else "int").alias(c)
-        for c in cols]) for p in parts]
+        types.get(c, "int")).alias(c) for c in cols]) for p in parts]
     both = aligned[0]
     for p in aligned[1:]:
         both = both.unionByName(p)
@@ -343,6 +350,7 @@ def _merge_by_sentence(*parts: DataFrame) -> DataFrame:
         F.coalesce(F.sum("masked_excl"), F.lit(0)).alias("masked_excl"),
         F.coalesce(F.sum("masked_quest"), F.lit(0)).alias("masked_quest"),
         F.coalesce(F.max("has_tokens"), F.lit(False)).alias("has_tokens"),
+        *more,
     )
 
 
@@ -369,13 +377,16 @@ class Scorer:
     def token_scores(self, seg: DataFrame) -> DataFrame:
         return score_tokens(self.tokens(seg), self.words)
 
-    def sentence_scores(self, seg: DataFrame, all_sentences: bool = False) -> DataFrame:
+    def sentence_scores(self, seg: DataFrame, all_sentences: bool = False,
+                        gathered: Column | None = None) -> DataFrame:
         """``id, field, sent_pos, n_sentences, valence_sum, emphasis, compound``.
 
         By default only sentences with tokens get a row (the others score 0);
-        ``all_sentences`` adds the rest with a zero sum.
+        ``all_sentences`` adds the rest with a zero sum. ``gathered`` is an
+        expression over scored tokens: its distinct values in a sentence, without
+        nulls, become the array column of that name.
         """
-        sums = _sentence_sums(self.token_scores(seg)).withColumn("has_tokens", F.lit(True))
+        sums = _sentence_sums(self.token_scores(seg), gathered).withColumn("has_tokens", F.lit(True))
         parts = [sums]
         if all_sentences:
             parts.append(seg.select(*SENTENCE_KEY, "n_sentences", "n_excl", "n_quest"))

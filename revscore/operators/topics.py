@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revscore.operators.scoring import SENTENCE_KEY, Scorer, partition_by_id, prepare_reviews
+from revscore.operators.scoring import Scorer, partition_by_id, prepare_reviews
 from revscore.session import job_location
 from revscore.sources.sinks import write_once
 from revscore.sources.wordlists import WordLists
@@ -15,21 +15,15 @@ def sentence_topics(reviews: DataFrame, words: WordLists) -> DataFrame:
     """(asin, compound, topics) of every sentence and title of a review with a product.
 
     Topics are the distinct lower-cased words without an apostrophe that no word
-    list scores. Scores and words of a sentence are brought together by one
-    aggregate on the review id's partitioning, so words are not shuffled.
+    list scores. They are gathered from the tokens that give the score, so a text is
+    split into tokens once, and words are not shuffled.
     """
     scorer = Scorer(words)
     reviews = reviews.where(F.col("asin").isNotNull())
-    segments = scorer.segments(prepare_reviews(reviews))
-    scores = scorer.sentence_scores(segments, all_sentences=True).select(
-        *SENTENCE_KEY, "compound", F.lit(None).cast("string").alias("topic"))
-    topic = F.lower("token")
-    tokens = (scorer.tokens(segments).where(~F.col("masked")).select(*SENTENCE_KEY, topic.alias("topic"))
-              .where(F.col("topic").rlike(r"\p{L}") & ~F.contains("topic", F.lit("'"))))
-    free = tokens.join(words.lookup.select(F.col("key").alias("topic")), "topic", "left_anti")
-    both = scores.union(free.select(*SENTENCE_KEY, F.lit(None).cast("double"), "topic"))
-    sentences = both.groupBy(*SENTENCE_KEY).agg(F.max("compound").alias("compound"),
-                                                F.collect_set("topic").alias("topics"))
+    word = F.col("token_lower")
+    topic = F.when(~F.col("masked") & ~F.col("listed") & word.rlike(r"\p{L}") & ~F.contains(word, F.lit("'")), word)
+    sentences = scorer.sentence_scores(scorer.segments(prepare_reviews(reviews)), all_sentences=True,
+                                       gathered=topic).withColumnRenamed("gathered", "topics")
     products = partition_by_id(reviews.select("id", "asin"))
     return sentences.join(products, "id").select("asin", "compound", "topics")
 

@@ -3,12 +3,13 @@
 import datetime
 import math
 import random
+import re
 
 import pytest
 
 from revscore.operators import market
 from revscore.operators.scoring import Scorer, prepare_reviews
-from revscore.operators.topics import product_topic_sentiment
+from revscore.operators.topics import product_topic_sentiment, sentence_topics
 
 
 def mean(values):
@@ -92,3 +93,10 @@ def test_most_helpful_reviews(spark):
                                    "score double, unixReviewTime long, summary string, reviewText string")
     got = sorted(map(tuple, market.product_page_highlights(scored).collect()))
     assert got == [("a", "critical", "4", 2, -0.1, "t4", None), ("a", "favourable", "0", 3, 0.1, "t0", None)]
+
+
+def test_texts_are_split_once_for_scores_and_topics(spark, small_words):
+    reviews = spark.createDataFrame([(1, "a", "Good lamp.", "Nice")],
+                                    "id long, asin string, review_text string, title string")
+    plan = sentence_topics(reviews, small_words)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\) Generate posexplode|- Generate posexplode", plan)) == 3  # pieces, tokens, slang
