@@ -32,6 +32,8 @@ direction of its sign and is squashed by S / sqrt(S^2 + 15).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,7 @@ from revscore.functions.text import (
     strip_ws,
     word_tokens,
 )
+from revscore.sources.reviews import distinct_documents
 from revscore.sources.wordlists import WordLists
 
 # Scoring constants of the rule set.
@@ -418,20 +421,35 @@ def scorable(text: Column, title: Column) -> Column:
 
 def score_reviews(reviews: DataFrame, words: WordLists, id_col: str = "id",
                   text_col: str = "review_text", title_col: str = "title",
-                  out_col: str = "polarity", partition: bool = True) -> DataFrame:
+                  out_col: str = "polarity", columns: Sequence[str] | None = None,
+                  copies: bool = False) -> DataFrame:
     """Every review row with ``out_col``: mean of text and title scores in [-1, 1].
 
-    Null when the text or the title is null or blank. All input columns are
-    kept. ``id_col`` must identify a review.
+    Null when the text or the title is null or blank. ``columns`` are the input
+    columns to keep, all by default. ``id_col`` must identify a review; with
+    ``copies``, rows with the same id are copies of one review, of which one is kept.
+
+    Texts to score and kept columns are partitioned on the id apart from each
+    other, so a text that nobody reads later is shuffled once. Copies are
+    dropped inside these partitions, whose size does not grow with the input.
     """
-    base = partition_by_id(reviews, id_col) if partition else reviews
-    scorer = Scorer(words)
-    prepared = prepare_reviews(base.filter(scorable(F.col(text_col), F.col(title_col))),
-                               id_col, text_col, title_col, partition=False)
-    fs = scorer.field_scores(prepared).withColumnRenamed("id", id_col)
-    out = base.join(fs, id_col, "left")
+    columns = list(columns or reviews.columns)
+    n = scoring_partitions(reviews.sparkSession, reviews.count())
+
+    def dealt(df: DataFrame) -> DataFrame:
+        df = df.repartition(n, id_col)
+        return distinct_documents(df, id_col) if copies else df
+
+    ready = scorable(F.col(text_col), F.col(title_col))
+    base = dealt(reviews.select(*columns, ready.alias("_scorable")))
+    if copies and {text_col, title_col} <= set(columns):
+        texts = base.where("_scorable")  # the score belongs to the copy that is kept
+    else:
+        texts = dealt(reviews.where(ready).select(id_col, text_col, title_col))
+    fs = Scorer(words).field_scores(prepare_reviews(texts, id_col, text_col, title_col, partition=False))
+    out = base.join(fs.withColumnRenamed("id", id_col), id_col, "left")
     polarity = F.when(
-        scorable(F.col(text_col), F.col(title_col)),
+        F.col("_scorable"),
         (F.coalesce("text_score", F.lit(0.0)) + F.coalesce("title_score", F.lit(0.0))) / 2.0,
     )
-    return out.select(*reviews.columns, polarity.alias(out_col))
+    return out.select(*columns, polarity.alias(out_col))

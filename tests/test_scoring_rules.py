@@ -148,3 +148,20 @@ def test_more_reviews_get_more_partitions(spark):
     from revscore.operators.scoring import REVIEWS_PER_PARTITION, partition_by_id
     few, many = (partition_by_id(spark.range(n * REVIEWS_PER_PARTITION)).rdd.getNumPartitions() for n in (1, 50))
     assert few < 50 <= many
+
+
+def test_copies_are_dropped_in_partitions_that_do_not_grow(spark, small_words, monkeypatch):
+    import re
+    from revscore.operators import scoring
+    monkeypatch.setattr(scoring, "REVIEWS_PER_PARTITION", 20)
+    rows = [(f"r{i % 300}", f"p{i % 5}", "Very good lamp." if i % 300 % 2 else None, "Nice") for i in range(600)]
+    docs = spark.createDataFrame(rows, "_id string, asin string, reviewText string, summary string")
+    scored = score_reviews(docs, small_words, "_id", "reviewText", "summary", "score", columns=["_id", "asin"],
+                           copies=True)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)) == {"30"}
+    whole = score_reviews(docs.distinct(), small_words, "_id", "reviewText", "summary", "score")
+    want = {r._id: (r.asin, r.score) for r in whole.collect()}
+    assert {r._id: (r.asin, r.score) for r in scored.collect()} == want and scored.count() == len(want) == 300
+    full = score_reviews(docs, small_words, "_id", "reviewText", "summary", "score", copies=True)
+    assert full.columns == [*docs.columns, "score"] and sorted(full.collect()) == sorted(whole.collect())
