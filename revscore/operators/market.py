@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revscore.operators.scoring import partition_by_id
+
 
 def category_brand_sentiment(scored: DataFrame, product_docs: DataFrame) -> DataFrame:
     """Reviews, stars and scores overall, per category, and per brand within a category.
@@ -31,25 +33,30 @@ def category_brand_sentiment(scored: DataFrame, product_docs: DataFrame) -> Data
         F.try_divide(F.sum("score"), F.sum("n_scored")).alias("mean_score"))
 
 
-def product_page_highlights(scored: DataFrame) -> DataFrame:
+def product_page_highlights(scored: DataFrame, documents: DataFrame | None = None) -> DataFrame:
     """Per product the favourable and the critical review with the most helpful votes.
 
     Equals go to the later review, then to the smaller id. Reviews without votes,
-    without a product, or with a score of 0 don't take part. Each task passes on one
-    review per product and side. ``scored`` has the fields of a review document and score.
+    without a product, or with a score of 0 don't take part. ``scored`` has _id, asin,
+    helpful, unixReviewTime and score. Reviews are compared without their texts; only the
+    chosen ones fetch title and text from ``documents`` (by default ``scored``), where rows
+    with the same _id are copies.
     """
     votes = F.get("helpful", F.lit(0))
     score = F.round("score", 9)
     side = F.when(score > 0, "favourable").when(score < 0, "critical")
     shown = scored.where(F.col("asin").isNotNull() & (votes > 0)).select(
         "asin", side.alias("side"), F.col("_id").alias("doc_id"), votes.alias("votes"), "score",
-        F.col("summary").alias("title"), F.col("reviewText").alias("text"), "unixReviewTime")
+        "unixReviewTime")
     # The least of these rows has the most votes, then the latest time, then the smallest id.
     best = shown.where(F.col("side").isNotNull()).groupBy("asin", "side").agg(F.min(F.struct(
         (-F.col("votes")).alias("by_votes"), F.col("unixReviewTime").isNull().alias("undated"),
-        (-F.col("unixReviewTime")).alias("by_time"), "doc_id", "votes", "score", "title", "text")).alias("best"))
-    return best.select("asin", "side", *(F.col(f"best.{c}") for c in ("doc_id", "votes", "score", "title",
-                                                                     "text")))
+        (-F.col("unixReviewTime")).alias("by_time"), "doc_id", "votes", "score")).alias("best"))
+    texts = partition_by_id((scored if documents is None else documents).select(
+        F.col("_id").alias("doc_id"), F.col("summary").alias("title"), F.col("reviewText").alias("text")), "doc_id")
+    fields = ("doc_id", "votes", "score", "title", "text")
+    chosen = best.select("asin", "side", *(f"best.{c}" for c in fields[:3])).join(texts, "doc_id")
+    return chosen.groupBy("asin", "side").agg(F.min(F.struct(*fields)).alias("one")).select("asin", "side", "one.*")
 
 
 def sentiment_trend(monthly: DataFrame) -> DataFrame:

@@ -95,6 +95,15 @@ def test_most_helpful_reviews(spark):
     assert got == [("a", "critical", "4", 2, -0.1, "t4", None), ("a", "favourable", "0", 3, 0.1, "t0", None)]
 
 
+def test_only_chosen_reviews_fetch_their_texts(spark):
+    scored = spark.createDataFrame([("1", "a", [3], 0.5, 10), ("2", "a", [4], 0.4, 10), ("3", "b", [1], -0.5, None)],
+                                   "_id string, asin string, helpful array<bigint>, score double, unixReviewTime long")
+    documents = spark.createDataFrame([(i, "t" + i, "x" + i) for i in "122334"],
+                                      "_id string, summary string, reviewText string")
+    got = sorted(map(tuple, market.product_page_highlights(scored, documents).collect()))
+    assert got == [("a", "favourable", "2", 4, 0.4, "t2", "x2"), ("b", "critical", "3", 1, -0.5, "t3", "x3")]
+
+
 def test_texts_are_split_once_for_scores_and_topics(spark, small_words):
     reviews = spark.createDataFrame([(1, "a", "Good lamp.", "Nice")],
                                     "id long, asin string, review_text string, title string")
