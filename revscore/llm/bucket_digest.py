@@ -54,17 +54,28 @@ def differences(first: list[str], second: list[str]) -> np.ndarray:
             + np.minimum(length * LENGTH_STEP, MOST_LENGTH))
 
 
-def add_fingerprints(rows: DataFrame, text_col: str, name: str) -> DataFrame:
-    """``rows`` with the fingerprint of a text column as new column ``name``; null counts as empty."""
-    place = rows.columns.index(text_col)
-    schema = StructType([*rows.schema.fields]).add(name, StringType())
+def add_fingerprints(rows: DataFrame, text_col: str, name: str, *more: tuple[str, str]) -> DataFrame:
+    """``rows`` with the fingerprint of a text column as new column ``name``; null counts as empty.
+
+    ``more`` are further pairs of text column and new column. One pass over the texts
+    serves them all, which takes less memory than a call for each.
+    """
+    pairs, schema = [(text_col, name), *more], StructType([*rows.schema.fields])
+    places = [rows.columns.index(column) for column, _ in pairs]
+    for _, new in pairs:
+        schema = schema.add(new, StringType())
     return map_columns(rows, schema, lambda: lambda *columns: (
-        *columns, [fingerprint(t) for t in texts(columns[place])]))
+        *columns, *([fingerprint(t) for t in texts(columns[place])] for place in places)))
+
 
+def add_likeness(rows: DataFrame, first: str, second: str, name: str, *more: tuple[str, str, str]) -> DataFrame:
+    """``rows`` with the likeness of two fingerprint columns: 1 for equal ones, down to 0.
 
-def add_likeness(rows: DataFrame, first: str, second: str, name: str) -> DataFrame:
-    """``rows`` with the likeness of two fingerprint columns: 1 for equal ones, down to 0."""
-    a, b = rows.columns.index(first), rows.columns.index(second)
-    schema = StructType([*rows.schema.fields]).add(name, "double")
+    ``more`` are further triples of two fingerprint columns and a new column, for the same pass.
+    """
+    triples, schema = [(first, second, name), *more], StructType([*rows.schema.fields])
+    places = [(rows.columns.index(a), rows.columns.index(b)) for a, b, _ in triples]
+    for *_, new in triples:
+        schema = schema.add(new, "double")
     return map_columns(rows, schema, lambda: lambda *columns: (
-        *columns, 1 - differences(columns[a].to_pylist(), columns[b].to_pylist()) / MOST))
+        *columns, *(1 - differences(columns[a].to_pylist(), columns[b].to_pylist()) / MOST for a, b in places)))

@@ -49,3 +49,14 @@ def test_likeness_falls_with_edits(documents):
     assert apart[0] == 0 < apart[1] < apart[2] < apart[3] and max(apart) <= bucket_digest.MOST
     rows = bucket_digest.add_fingerprints(documents([(1, None), (2, "")]), "text", "f")
     assert {r.n for r in bucket_digest.add_likeness(rows, "f", "f", "n").collect()} == {1.0}
+
+
+def test_one_pass_gives_several_fingerprints(documents):
+    rows = documents([(1, "some words"), (2, None), (3, "12")]).selectExpr("doc_id", "text", "concat(text, '!') AS other")
+    rows = bucket_digest.add_fingerprints(rows, "text", "f", ("other", "g"))
+    rows = bucket_digest.add_likeness(rows, "f", "g", "near", ("g", "g", "same"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+    for r in rows.collect():
+        f, g = (bucket_digest.fingerprint(t or "") for t in (r.text, r.other))
+        assert (r.f, r.g, r.same) == (f, g, 1.0)
+        assert r.near == 1 - bucket_digest.differences([f], [g])[0] / bucket_digest.MOST
