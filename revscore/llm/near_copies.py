@@ -43,8 +43,8 @@ BLOCK_TEXTS = 500
 #: Texts of up to so many words are aligned together, so many pairs at a time.
 LONG_WORDS = 2000
 PAIRS_ALIGNED = 250
-#: Cells in which the words of a text are counted.
-CELLS = 256
+#: Cells in which the words of a text are counted inside a task, and to find pairs across blocks.
+CELLS, FINE_CELLS = 256, 1024
 
 
 def sketch_keys(words: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -90,13 +90,27 @@ def mark(digested: bytes | None) -> int | None:
 
 
 def cell_counts(words: np.ndarray) -> bytes:
-    """How many words fall into each cell, up to 255. An edit changes at most two counts by one."""
-    return np.minimum(np.bincount(words.astype(np.uint32) % CELLS, minlength=CELLS), 255).astype(
-        np.uint8).tobytes()
+    """How many words fall into each fine cell, up to 15, two cells to a byte.
+
+    An edit takes away one word at most and adds one at most. So for texts within ``most``
+    edits, the differences of all counts and of the lengths add up to no more than 2 * most.
+    """
+    counts = np.minimum(np.bincount(words % FINE_CELLS, minlength=FINE_CELLS), 15).astype(np.uint8)
+    return (counts[::2] | counts[1::2] << 4).tobytes()
+
+
+def with_cells(members: DataFrame, words: DataFrame) -> DataFrame:
+    """``members`` with the ``cell_counts`` of each text."""
+    def make():
+        return lambda digests, column: (
+            digests, [cell_counts(np.frombuffer(w, np.uint32)) for w in column.to_pylist()])
+
+    own = words.join(members.select("digest").distinct(), "digest", "left_semi")
+    return members.join(map_columns(own.select("digest", "words"), "digest binary, cells binary", make), "digest")
 
 
 def sketches(docs: DataFrame, similarity: float) -> DataFrame:
-    """(id, digest, mark, n_words, cells, keys, places) per row.
+    """(id, digest, mark, n_words, keys, places) per row.
 
     A text without words has no digest and no keys.
     """
@@ -107,11 +121,10 @@ def sketches(docs: DataFrame, similarity: float) -> DataFrame:
             digests = [digest(w) for w in own]
             keys = [sketch_keys(w, similarity) if len(w) else ([], []) for w in own]
             return (ids, digests, [mark(d) for d in digests], np.diff(bounds),
-                    [cell_counts(w) for w in own],
                     [k for k, _ in keys], [p for _, p in keys])
         return sketch
 
-    return map_columns(docs, "id long, digest binary, mark long, n_words long, cells binary, "
+    return map_columns(docs, "id long, digest binary, mark long, n_words long, "
                        "keys array<long>, places array<int>", make)
 
 
@@ -257,7 +270,7 @@ def classes_in_block(blocks: np.ndarray, known: list, words: list[np.ndarray], s
             most = np.maximum(lengths[i], lengths[j]) * (1 - similarity) + 1e-9
             x, y = np.nonzero((j > i) & (root[i] != root[j]) & (abs(lengths[i] - lengths[j]) <= most))
             moved = np.abs(cells[i[x, 0]] - cells[j[y]]).sum(axis=1)
-            near = moved <= 2 * most[x, y]
+            near = moved + abs(lengths[i[x, 0]] - lengths[j[y]]) <= 2 * most[x, y]
             found.append(np.stack([i[x[near], 0], j[y[near]], most[x, y][near].astype(np.int64)]))
         first, second, most = np.concatenate(found, axis=1)
         near = near_pairs([words[i] for i in first], [words[j] for j in second], most)
@@ -325,14 +338,16 @@ def pairs_in_groups(members: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of digests that share a key, differ in root and may be alike.
 
     ``members`` has (key, digest, root, n_words, begins, cells). Groups are cut
-    into blocks, and every two blocks of a group meet in a row of their own.
+    into blocks, and every two blocks of a group meet in a row of their own. A
+    pair that meets in several groups is given by the one with the least key.
     """
+    places = members.groupBy("digest").agg(F.collect_list(F.struct("key", "begins")).alias("places"))
     sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("n_blocks"))
-    blocks = (members.join(sizes, "key")
+    blocks = (members.join(places, "digest").join(sizes, "key")
               .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("n_blocks")))
               .groupBy("key", "n_blocks", "block")
               .agg(F.collect_list(F.struct("digest", F.xxhash64("root").alias("root"), "n_words",
-                                           "begins", "cells")).alias("texts")))
+                                           "begins", "cells", "places")).alias("texts")))
     left = blocks.select("key", F.col("block").alias("i"), F.col("texts").alias("first"),
                          F.explode(F.sequence("block", F.col("n_blocks") - 1)).alias("j"))
     right = blocks.select("key", F.col("block").alias("j"), F.col("texts").alias("second"),
@@ -341,24 +356,27 @@ def pairs_in_groups(members: DataFrame, similarity: float) -> DataFrame:
     def make():
         def columns(block):
             rows = block.values
-            cells = np.frombuffer(b"".join(rows.field("cells").to_pylist()), np.uint8)
-            return (rows.field("digest").to_pylist(), cells.reshape(-1, CELLS).astype(np.int16),
-                    *(rows.field(name).to_numpy() for name in ("root", "n_words", "begins")))
+            cells = np.frombuffer(b"".join(rows.field("cells").to_pylist()), np.uint8).reshape(len(rows), -1)
+            return (rows.field("digest").to_pylist(), np.hstack([cells & 15, cells >> 4]).astype(np.int8),
+                    *(rows.field(name).to_numpy() for name in ("root", "n_words", "begins")),
+                    [{p["key"]: p["begins"] for p in own} for own in rows.field("places").to_pylist()])
 
-        def compare(firsts, seconds):
+        def compare(keys, firsts, seconds):
             found = []
-            for first, second in zip(firsts, seconds):
-                digests, cells, roots, lengths, begins = columns(second)
-                for digest_, cells_, root, length, begin in zip(*columns(first)):
+            for key, first, second in zip(keys.to_pylist(), firsts, seconds):
+                digests, cells, roots, lengths, begins, places = columns(second)
+                for digest_, cells_, root, length, begin, places_ in zip(*columns(first)):
                     most = np.maximum(lengths, length) * (1 - similarity) + 1e-9
                     near = np.flatnonzero((roots != root) & (abs(lengths - length) <= most)
                                           & (abs(begins - begin) <= most))
-                    moved = np.abs(cells[near] - cells_).sum(axis=1)
-                    found += [(digest_, digests[k]) for k in near[moved <= 2 * most[near]]]
+                    moved = np.abs(cells[near] - cells_).sum(axis=1) + abs(lengths[near] - length)
+                    found += [(digest_, digests[k]) for k in near[moved <= 2 * most[near]] if not any(
+                        other < key and other in places[k] and abs(places[k][other] - at) <= most[k]
+                        for other, at in places_.items())]
             return [min(p) for p in found], [max(p) for p in found]
         return compare
 
-    return map_columns(left.join(right, ["key", "i", "j"]).select("first", "second"),
+    return map_columns(left.join(right, ["key", "i", "j"]).select("key", "first", "second"),
                        "a binary, b binary", make).distinct()
 
 
@@ -388,8 +406,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if not links.isEmpty():
             classes = contracted(classes, links)
             rest = stored(mixed_groups(members, classes))
-    cells = rows.where("digest is not null").select("digest", "cells").dropDuplicates(["digest"])
-    more = stored(linked(pairs_in_groups(rest.join(cells, "digest"), similarity), words, similarity))
+    more = stored(linked(pairs_in_groups(with_cells(rest, words), similarity), words, similarity))
     if not more.isEmpty():
         root_a, root_b = (classes.toDF(side, f"root_{side}") for side in "ab")
         classes = contracted(classes, more.join(root_a, "a").join(root_b, "b").select(

@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from revscore.llm.components import components
-from revscore.llm.near_copies import classes_in_block, edits_within, near_copy_classes, near_pairs
+from revscore.llm.near_copies import (classes_in_block, edits_within, near_copy_classes, near_pairs,
+                                      pairs_in_groups, with_cells)
 
 
 def edit_distance(a, b):
@@ -116,3 +117,24 @@ def test_classes_within_blocks_equal_brute_force():
                 expected = [a if e == b else e for e in expected]
     known = [bytes([i % 256, i // 256]) for i in range(len(words))]
     assert classes_in_block(np.array(blocks), known, words, 0.8).tolist() == expected
+
+
+def test_pairs_of_a_group_are_near_or_almost(spark):
+    """Made-up texts of 800 words: 60 have a sixth of their words changed from the base, 10 a few."""
+    rng = np.random.default_rng(7)
+    vocabulary = rng.integers(0, 2**32, 50_000, dtype=np.uint32)
+    base, texts = rng.choice(vocabulary, 800), []
+    for i in range(70):
+        text = base.copy()
+        changed = rng.random(800) < (0.02 if i < 10 else 0.16)
+        text[changed] = rng.choice(vocabulary, changed.sum())
+        texts.append(text)
+    names = [bytes([i]) for i in range(70)]
+    words = spark.createDataFrame([(n, t.tobytes()) for n, t in zip(names, texts)], "digest binary, words binary")
+    members = spark.createDataFrame([(key, n, n, 800, 0) for n in names for key in (1, 2)],
+                                    "key long, digest binary, root binary, n_words long, begins int")
+    found = {(r.a[0], r.b[0]) for r in pairs_in_groups(with_cells(members, words), 0.8).collect()}
+    near = {(i, j) for j in range(70) for i in range(j)
+            if edits_within(texts[i].tolist(), texts[j].tolist(), 160)}
+    assert len(near) >= 600 and near <= found
+    assert len(found - near) < 100  # of some 1,800 others
